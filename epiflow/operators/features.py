@@ -42,13 +42,18 @@ def value_tagger(columns=MODEL_CATEGORICAL) -> SQLTransformer:
 
 
 def feature_stages(columns=MODEL_CATEGORICAL, numeric: str = MODEL_NUMERIC) -> list:
-    """Tagger, indexer, one-hot encoder (k slots, unseen/null all zeros) and assembler."""
+    """Tagger, indexer, one-hot encoder and assembler.
+
+    The indexer keeps null and unseen values as one extra category (code k);
+    the encoder drops the last category, so each block has k slots and that
+    extra category is all zeros.
+    """
     indexer = StringIndexer(inputCols=[f"{c}_tagged" for c in columns],
                             outputCols=[f"{c}_index" for c in columns],
                             stringOrderType="frequencyDesc", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in columns],
                             outputCols=[f"{c}_encoded" for c in columns],
-                            dropLast=True, handleInvalid="keep")
+                            dropLast=True, handleInvalid="error")
     assembler = VectorAssembler(inputCols=[f"{c}_encoded" for c in columns] + [numeric],
                                 outputCol="features", handleInvalid="error")
     return [value_tagger(columns), indexer, encoder, assembler]
