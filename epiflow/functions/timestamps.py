@@ -23,15 +23,19 @@ US_SHAPE = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
 
 
 def parse_event_time(text: Column | str) -> Column:
-    """Event-time text -> TIMESTAMP (an instant), null when unreadable."""
+    """Event-time text -> TIMESTAMP (an instant), null when unreadable.
+
+    One anchored match decides the shape; for ISO-like text a single
+    regex replace lays out ``date time.fraction|zone``, the fraction is
+    padded to six digits by cutting at a fixed width, and the zone
+    defaults to UTC.
+    """
     s = F.col(text) if isinstance(text, str) else text
-    date = F.regexp_extract(s, ISO_SHAPE, 1)
-    clock = F.regexp_extract(s, ISO_SHAPE, 2)
-    fraction = F.rpad(F.regexp_extract(s, ISO_SHAPE, 3), 6, "0")
-    zone = F.regexp_extract(s, ISO_SHAPE, 4)
+    laid = F.regexp_replace(s, ISO_SHAPE, "$1 $2.$3000000|$4")
+    zone = F.substring_index(laid, "|", -1)
     offset = F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone)
-    iso_text = F.concat(date, F.lit(" "), clock, F.lit("."), fraction, offset)
-    iso = F.try_to_timestamp(iso_text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+    iso = F.try_to_timestamp(F.concat(F.substring(laid, 1, 26), offset),
+                             F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
     us = F.try_to_timestamp(F.concat(s, F.lit(" +00:00")), F.lit("MM/dd/yyyy HH:mm XXX"))
     return (F.when(s.rlike(ISO_SHAPE), iso)
              .when(s.rlike(US_SHAPE), us)

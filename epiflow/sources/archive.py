@@ -23,13 +23,20 @@ fields runs in Python, batched through Arrow.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiflow.functions.timestamps import parse_event_time
 
+# The pandas functions here travel with the task, so Python workers need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Lines per chunk for the running state; a chunk is one window partition.
 CHUNK_LINES = 1 << 20
 

@@ -17,9 +17,11 @@ the complete windows.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from epiflow.operators.ordering import global_row_number
 
+# The pandas functions here travel with the task, so Python workers need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WINDOW_INPUT = ["offset", "event_type", "location", "severity", "ts_micros"]
 
 WINDOWED_SCHEMA = T.StructType([

@@ -51,12 +51,12 @@ def test_unseen_values_score_without_error(spark, trained):
 def test_score_history_file_round_trip_and_rerun(spark, sf001, trained):
     store, _ = trained
     out = run_dir(spark, "test_scoring")
-    first = models.score_history_file(spark, sf001, output=out, store=store)
+    first = models.score_history_file(spark, sf001, output=out, store=store).collect()
     second = models.score_history_file(spark, sf001, output=out, store=store)
     usable = model_calendar(read_history(spark, sf001))
     assert second.count() == usable.count()
     original = {r.event_id: (r.EventType, r.Location, r.Severity) for r in usable.collect()}
-    for r in first.collect():
+    for r in first:
         assert original[r.event_id] == (r.EventType, r.Location, r.Severity)
         assert r.Is_Anomaly in (0.0, 1.0)
     rejects = spark.read.parquet(f"{out}/rejects.parquet").count()
