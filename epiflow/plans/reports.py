@@ -7,7 +7,7 @@ DuckDB SQL over a view named ``event_history``; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiflow.functions.severity import severity_score
@@ -326,3 +326,41 @@ HISTORY_PREVIEW_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY event_id) AS INT) AS position, *
 FROM event_history ORDER BY event_id LIMIT 5
 """
+
+
+def outbreak_rate_spikes(spark: SparkSession, data_dir: str, factor: float = 2.0,
+                         min_anomalies: int = 3) -> DataFrame:
+    """Location-months whose anomaly rate stands out against the location's past year.
+
+    baseline_rate is the anomaly share over the location's previous twelve
+    calendar months (null without history).  is_spike marks months with at
+    least ``min_anomalies`` anomalies and a rate of at least ``factor`` times
+    the baseline.  The window runs over the monthly aggregate, so each
+    location's group holds one row per month.
+    """
+    rates = R.anomaly_rate(_history(spark, data_dir), "location")
+    month_no = (F.substring("year_month", 1, 4).cast("int") * 12
+                + F.substring("year_month", 6, 2).cast("int"))
+    past = Window.partitionBy("location").orderBy("_m").rangeBetween(-12, -1)
+    out = (rates.withColumn("_m", month_no)
+                .withColumn("baseline_rate", F.try_divide(F.sum("anomalies").over(past).cast("double"),
+                                                          F.sum("n").over(past)))
+                .withColumn("is_spike", F.coalesce(
+                    (F.col("anomalies") >= min_anomalies)
+                    & (F.col("rate") >= F.lit(factor) * F.col("baseline_rate")), F.lit(False))))
+    return out.select("location", "year_month", "n", "anomalies", "rate", "baseline_rate", "is_spike")
+
+
+OUTBREAK_RATE_SPIKES_SQL = f"""
+{_WITH_TS},
+r AS (SELECT Location AS location, {_MONTH_SQL} AS year_month, count(*) AS n,
+             count(*) FILTER (WHERE Is_Anomaly = 1) AS anomalies,
+             (count(*) FILTER (WHERE Is_Anomaly = 1))::DOUBLE / count(*) AS rate
+      FROM h WHERE ts IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT *, CAST(substr(year_month, 1, 4) AS INT) * 12 + CAST(substr(year_month, 6, 2) AS INT) AS mno FROM r),
+b AS (SELECT *, (sum(anomalies) OVER w)::DOUBLE / nullif(sum(n) OVER w, 0) AS baseline_rate
+      FROM m WINDOW w AS (PARTITION BY location ORDER BY mno RANGE BETWEEN 12 PRECEDING AND 1 PRECEDING))
+SELECT location, year_month, n, anomalies, rate, baseline_rate,
+       coalesce(anomalies >= 3 AND rate >= 2.0 * baseline_rate, false) AS is_spike
+FROM b
+"""

@@ -11,7 +11,7 @@ REPORTS = ["count_by_type", "count_by_location", "count_by_severity", "category_
            "monthly_by_location_type", "monthly_trend_slice", "outbreaks_by_location",
            "monthly_outbreaks", "weekday_by_location", "outbreak_timeline",
            "anomaly_rate_by_location_month", "cumulative_severity_by_type",
-           "cumulative_severity_by_location", "history_preview"]
+           "cumulative_severity_by_location", "history_preview", "outbreak_rate_spikes"]
 HISTORY = ["normalize_timestamps", "calendar_features", "month_labels", "event_hour_day",
            "extended_calendar", "history_validation", "observed_cities", "city_severity_map",
            "predicted_label_counts", "weighted_metrics", "binary_metrics", "confusion_matrix",
