@@ -24,14 +24,15 @@ from pyspark.sql import types as T
 
 from epiflow.operators import features as FE
 from epiflow.operators import metrics as MET
-from epiflow.plans.history import extended_calendar_columns, model_calendar
 from epiflow.operators.ordering import number_small
+from epiflow.plans.history import extended_calendar_columns, model_calendar
 from epiflow.plans.model_store import ModelStore, default_store
+from epiflow.schema import PREDICTION_SCHEMA
 from epiflow.session import run_dir, use_utc
 from epiflow.sources.sinks import read_csv, write_csv, write_parquet
 from epiflow.sources.tables import read_history
-from epiflow.schema import PREDICTION_SCHEMA
 
+# The predictions file: the event id, then type, location, severity and the predicted label.
 SCORED_FILE_SCHEMA = T.StructType([T.StructField("event_id", T.LongType())] + list(PREDICTION_SCHEMA.fields))
 
 SPLIT_FRACTION, SPLIT_SEED = 0.8, 843

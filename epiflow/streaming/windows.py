@@ -1,14 +1,19 @@
 """Count windows: tumbling windows of ``size`` messages per source partition.
 
 Structured Streaming has no row numbers, so the window state lives in
-``applyInPandasWithState``, keyed by (topic, partition).  Per key the state
-is the number of messages already placed and the at most ``size - 1``
-messages of the window still open.  Each micro-batch sorts the key's new
-messages by offset, appends them to the open window and emits every window
-that is now complete; the remainder waits in state.  Micro-batch sizes and
-restarts therefore never change which messages share a window.
-
-Each micro-batch holds at most what the trigger admits (``maxOffsetsPerTrigger``
+``applyInPandasWithState``, keyed by (topic, partition).  A partition's
+offsets are consecutive, so a message is placed only once every offset
+before it has been seen: messages that arrive early wait in state until the
+gap before them is filled.  Undecodable messages advance the offset but do
+not enter windows.  Placed messages fill the open window; each complete
+window is emitted and at most ``size - 1`` placed messages wait for the
+next.  Which messages share a window therefore depends neither on arrival
+order, nor on micro-batch sizes, nor on restarts.
+
+A partition's first offset comes from ``start_offsets`` when the source
+knows it (Kafka's earliest offsets, or the minimum of a landed table), and
+otherwise from the first micro-batch that holds the partition.  Each
+micro-batch holds at most what the trigger admits (``maxOffsetsPerTrigger``
 or ``maxFilesPerTrigger``), which bounds what one key's call receives.  The
 batch equivalent numbers messages per partition in offset order and keeps
 the complete windows.
@@ -20,6 +25,7 @@ import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -33,7 +39,7 @@ from epiflow.operators.ordering import global_row_number
 # have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WINDOW_INPUT = ["offset", "event_type", "location", "severity", "ts_micros"]
+WINDOW_INPUT = ["offset", "decodable", "event_type", "location", "severity", "ts_micros"]
 
 WINDOWED_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -47,26 +53,41 @@ WINDOWED_SCHEMA = T.StructType([
 ])
 
 STATE_SCHEMA = T.StructType([
+    T.StructField("next_offset", T.LongType()),
     T.StructField("placed", T.LongType()),
-    T.StructField("pending", T.StringType()),
+    T.StructField("open_rows", T.StringType()),
+    T.StructField("early_rows", T.StringType()),
 ])
 
 
-def _assign(size: int):
+def _frame(raw: str) -> pd.DataFrame:
+    return pd.DataFrame(json.loads(raw), columns=WINDOW_INPUT)
+
+
+def _assign(size: int, start_offsets: dict):
     def assign(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         topic, partition = key
-        placed, pending = 0, pd.DataFrame(columns=WINDOW_INPUT)
-        if state.exists:
-            placed, raw = state.get
-            pending = pd.DataFrame(json.loads(raw), columns=WINDOW_INPUT)
         new = pd.concat(list(batches), ignore_index=True)[WINDOW_INPUT]
-        rows = pd.concat([pending, new], ignore_index=True)
-        rows = rows.drop_duplicates("offset").sort_values("offset", kind="stable").reset_index(drop=True)
-        first = placed - len(pending)          # window position of rows[0]
+        if state.exists:
+            next_offset, placed, open_raw, early_raw = state.get
+            open_rows, early = _frame(open_raw), _frame(early_raw)
+        else:
+            next_offset = start_offsets.get((topic, int(partition)), int(new["offset"].min()))
+            placed, open_rows, early = 0, pd.DataFrame(columns=WINDOW_INPUT), pd.DataFrame(columns=WINDOW_INPUT)
+        waiting = pd.concat([early, new], ignore_index=True).drop_duplicates("offset")
+        waiting = waiting[waiting["offset"] >= next_offset].sort_values("offset", kind="stable")
+        expected = next_offset + np.arange(len(waiting))
+        run = int(np.cumprod(waiting["offset"].to_numpy(dtype="int64") == expected).sum())
+        released, early = waiting.iloc[:run], waiting.iloc[run:]
+        next_offset += run
+        ready = released[released["decodable"].astype(bool)]
+        rows = pd.concat([open_rows, ready], ignore_index=True)
+        first = placed - len(open_rows)             # window position of rows[0]
         total = first + len(rows)
         complete = total // size * size - first
-        done, rest = rows.iloc[:complete].copy(), rows.iloc[complete:]
-        state.update((total, rest.to_json(orient="values")))
+        done, open_rows = rows.iloc[:complete].copy(), rows.iloc[complete:]
+        state.update((int(next_offset), int(total), open_rows.to_json(orient="values"),
+                      early.to_json(orient="values")))
         if len(done):
             done["window_id"] = (first + pd.RangeIndex(complete)) // size
             done["topic"], done["partition"] = topic, partition
@@ -76,16 +97,18 @@ def _assign(size: int):
     return assign
 
 
-def count_windows_stream(events: DataFrame, size: int = 5) -> DataFrame:
+def count_windows_stream(messages: DataFrame, size: int = 5,
+                         start_offsets: dict | None = None) -> DataFrame:
     """Streaming: complete count windows per (topic, partition), in append mode.
 
-    ``events`` carries topic, partition, offset, event_type, location,
-    severity and ``ts``.
+    ``messages`` holds every distinct message (decodable or not) with topic,
+    partition, offset, decodable, event_type, location, severity and ``ts``.
     """
-    prepared = events.select("topic", "partition", *WINDOW_INPUT[:-1],
-                             F.unix_micros("ts").alias("ts_micros"))
+    prepared = messages.select("topic", "partition", "offset", "decodable", "event_type", "location",
+                               "severity", F.unix_micros("ts").alias("ts_micros"))
     return prepared.groupBy("topic", "partition").applyInPandasWithState(
-        _assign(size), WINDOWED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _assign(size, dict(start_offsets or {})), WINDOWED_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
 
 
 def count_windows_batch(events: DataFrame, size: int = 5) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from epiflow.plans import models
 from epiflow.plans.history import model_calendar
