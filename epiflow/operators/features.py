@@ -112,8 +112,10 @@ def ordinal_codes(df: DataFrame, columns: list[str], large: tuple[str, ...] = ()
 
     Columns listed in ``large`` may have about as many distinct values as
     rows (a time of day); they are ranked with a range-partitioned row
-    number.  Others are ranked on their small distinct set.  Each code table
-    is joined back on the value; adaptive execution broadcasts the small ones.
+    number.  Others have few distinct values and are ranked on that small
+    set.  Each code table carries one extra row, null -> k, and is joined
+    back with null-safe equality; adaptive execution broadcasts the small
+    tables, so only the large column's join shuffles the rows.
     """
     out = df
     for c in columns:
@@ -122,11 +124,12 @@ def ordinal_codes(df: DataFrame, columns: list[str], large: tuple[str, ...] = ()
             ranked = global_row_number(values, [F.col(c)], name="_code")
         else:
             ranked = number_small(values, F.col(c), name="_code")
-        ranked = ranked.select(c, (F.col("_code") - 1).cast("int").alias(f"_{c}_code"))
-        k = ranked.agg(F.count(F.lit(1)).cast("int").alias("k")).scalar()
-        out = (out.join(ranked, c, "left")
-                  .withColumn(c, F.coalesce(F.col(f"_{c}_code"), k))
-                  .drop(f"_{c}_code"))
+        codes = ranked.select(F.col(c).alias("_v"), (F.col("_code") - 1).cast("int").alias("_c"))
+        k = codes.agg(F.count(F.lit(1)).cast("int").alias("_c")) \
+                 .select(F.lit(None).cast(df.schema[c].dataType).alias("_v"), "_c")
+        table = codes.unionByName(k)
+        out = (out.join(table, out[c].eqNullSafe(table["_v"]), "left")
+                  .withColumn(c, F.col("_c")).drop("_v", "_c"))
     return out
 
 
