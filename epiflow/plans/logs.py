@@ -1,7 +1,7 @@
 """Batch jobs over text logs: the positional counters, word count, merging
 of partial counts and reading back the CSV archive.
 
-Jobs that the reference workload runs for their files (counters, archive
+Jobs whose point is the files they write (counters, archive
 reader) write them under ``output`` -- by default a fresh folder under the
 session's checkpoint root -- and return the result read from the written
 Parquet copy, so the returned DataFrame does not recompute the job.

@@ -8,7 +8,7 @@ from epiflow.plans import logs
 from epiflow.session import run_dir
 from epiflow.sources import archive as A
 from epiflow.sources.tables import read_table
-from tests.archive_reference import read_archive_sequentially
+from tests.sequential_csv import read_archive_sequentially
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
