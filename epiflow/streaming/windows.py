@@ -67,33 +67,38 @@ def _frame(raw: str) -> pd.DataFrame:
 def _assign(size: int, start_offsets: dict):
     def assign(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         topic, partition = key
-        new = pd.concat(list(batches), ignore_index=True)[WINDOW_INPUT]
         if state.exists:
             next_offset, placed, open_raw, early_raw = state.get
             open_rows, early = _frame(open_raw), _frame(early_raw)
         else:
-            next_offset = start_offsets.get((topic, int(partition)), int(new["offset"].min()))
-            placed, open_rows, early = 0, pd.DataFrame(columns=WINDOW_INPUT), pd.DataFrame(columns=WINDOW_INPUT)
-        waiting = pd.concat([early, new], ignore_index=True).drop_duplicates("offset")
-        waiting = waiting[waiting["offset"] >= next_offset].sort_values("offset", kind="stable")
-        expected = next_offset + np.arange(len(waiting))
-        run = int(np.cumprod(waiting["offset"].to_numpy(dtype="int64") == expected).sum())
-        released, early = waiting.iloc[:run], waiting.iloc[run:]
-        next_offset += run
-        ready = released[released["decodable"].astype(bool)]
-        rows = pd.concat([open_rows, ready], ignore_index=True)
-        first = placed - len(open_rows)             # window position of rows[0]
-        total = first + len(rows)
-        complete = total // size * size - first
-        done, open_rows = rows.iloc[:complete].copy(), rows.iloc[complete:]
-        state.update((int(next_offset), int(total), open_rows.to_json(orient="values"),
+            next_offset, placed = None, 0
+            open_rows, early = pd.DataFrame(columns=WINDOW_INPUT), pd.DataFrame(columns=WINDOW_INPUT)
+        # Arrow batches are consumed one at a time: memory holds the rows that
+        # arrived ahead of a gap and the open window, not the whole micro-batch.
+        for new in batches:
+            new = new[WINDOW_INPUT]
+            if next_offset is None:
+                next_offset = start_offsets.get((topic, int(partition)), int(new["offset"].min()))
+            waiting = pd.concat([early, new], ignore_index=True).drop_duplicates("offset")
+            waiting = waiting[waiting["offset"] >= next_offset].sort_values("offset", kind="stable")
+            expected = next_offset + np.arange(len(waiting))
+            run = int(np.cumprod(waiting["offset"].to_numpy(dtype="int64") == expected).sum())
+            released, early = waiting.iloc[:run], waiting.iloc[run:]
+            next_offset += run
+            ready = released[released["decodable"].astype(bool)]
+            rows = pd.concat([open_rows, ready], ignore_index=True)
+            first = placed - len(open_rows)             # window position of rows[0]
+            placed = first + len(rows)
+            complete = placed // size * size - first
+            done, open_rows = rows.iloc[:complete].copy(), rows.iloc[complete:]
+            if len(done):
+                done["window_id"] = (first + pd.RangeIndex(complete)) // size
+                done["topic"], done["partition"] = topic, partition
+                done["offset"] = done["offset"].astype("int64")
+                done["ts_micros"] = done["ts_micros"].astype("Int64")
+                yield done[WINDOWED_SCHEMA.fieldNames()]
+        state.update((int(next_offset), int(placed), open_rows.to_json(orient="values"),
                       early.to_json(orient="values")))
-        if len(done):
-            done["window_id"] = (first + pd.RangeIndex(complete)) // size
-            done["topic"], done["partition"] = topic, partition
-            done["offset"] = done["offset"].astype("int64")
-            done["ts_micros"] = done["ts_micros"].astype("Int64")
-            yield done[WINDOWED_SCHEMA.fieldNames()]
     return assign
 
 
