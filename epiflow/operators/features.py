@@ -3,9 +3,10 @@ seeded splits and stratified folds.
 
 Frequency coding and one-hot encoding are MLlib stages, so a fitted
 pipeline carries its vocabularies and scores unseen or null values as an
-all-zero block.  Ordinal ranks, exact splits and folds are computed with a
-range-partitioned row number (:func:`global_row_number`), never with a
-window over the whole table.
+all-zero block.  Exact splits and folds rank rows by a seeded hash in
+hash-prefix buckets (:func:`hash_rank`); ordinal ranks of near-unique values
+use a range-partitioned row number (:func:`global_row_number`).  Neither is
+a window over the whole table.
 """
 
 from __future__ import annotations
@@ -74,35 +75,60 @@ def approximate_split(df: DataFrame, fraction: float, seed: int, key: str = "eve
     return df.withColumn("side", F.when(unit_hash(seed, key) < fraction, "train").otherwise("test"))
 
 
+def _bucket_bits(rows: int, per_bucket: int = 1_000_000) -> int:
+    """Top hash bits to bucket on so that buckets hold about ``per_bucket`` rows."""
+    bits = 1
+    while bits < 24 and (rows >> bits) > per_bucket:
+        bits += 1
+    return bits
+
+
+def hash_rank(df: DataFrame, seed: int, key: str = "event_id", within: tuple[str, ...] = (),
+              name: str = "rn", rows: int | None = None, per_bucket: int = 1_000_000) -> DataFrame:
+    """1-based rank of each row by (seeded hash of ``key``, ``key``), per ``within`` group.
+
+    The hash is uniform, so its top bits cut the rows into balanced buckets
+    that are ordered like the hash itself.  A row's rank is the number of
+    rows in earlier buckets of its group (from a per-bucket count, at most
+    groups x 2^bits rows, broadcast) plus its row number inside its bucket.
+    No global sort, no sampling, the same result on every run and
+    partitioning, and a hot group is spread over all its buckets.
+    """
+    rows = df.count() if rows is None else rows
+    bits = _bucket_bits(rows, per_bucket)
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    bucket = F.shiftright(h, 64 - bits) + F.lit(1 << (bits - 1))
+    x = df.withColumn("_h", h).withColumn("_b", bucket)
+    counts = x.groupBy(*within, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(
+        Window.partitionBy(*within).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    local = F.row_number().over(Window.partitionBy(*within, "_b").orderBy("_h", key))
+    return (x.join(F.broadcast(offsets.select(*within, "_b", "_off")), [*within, "_b"])
+             .withColumn(name, F.col("_off") + local)
+             .drop("_h", "_b", "_off"))
+
+
 def exact_split(df: DataFrame, fraction: float, seed: int, key: str = "event_id") -> DataFrame:
     """Add ``side``: exactly round(fraction * rows) rows go to train, chosen by
     a seeded order of the key (hash, then key)."""
     n = df.count()
     n_train = int(round(fraction * n))
-    ordered = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    ranked = global_row_number(ordered, [F.col("_h"), F.col(key)], name="_rn")
+    ranked = hash_rank(df, seed, key, name="_rn", rows=n)
     return (ranked.withColumn("side", F.when(F.col("_rn") <= n_train, "train").otherwise("test"))
-                  .drop("_h", "_rn"))
+                  .drop("_rn"))
 
 
 def stratified_folds(df: DataFrame, folds: int, seed: int, label: str = "is_anomaly",
                      key: str = "event_id", name: str = "fold") -> DataFrame:
     """Deal rows into ``folds`` folds, per label in a seeded order, round robin.
 
-    Within each label fold sizes differ by at most one.  Rows are numbered
-    once over (label, hash, key) with a range-partitioned row number; each
-    label's first number comes from a two-row count, so the dominant label
-    is never gathered into one task.
+    Within each label fold sizes differ by at most one.  Ranks per label
+    come from :func:`hash_rank`, so the dominant label is spread over many
+    buckets instead of one task.
     """
-    ordered = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    ranked = global_row_number(ordered, [F.col(label), F.col("_h"), F.col(key)], name="_rn")
-    per_label = df.groupBy(label).agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per label value.
-    starts = per_label.withColumn("_start", F.coalesce(F.sum("_cnt").over(
-        Window.orderBy(label).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (ranked.join(F.broadcast(starts.select(label, "_start")), label)
-                  .withColumn(name, ((F.col("_rn") - F.col("_start") - 1) % folds).cast("int"))
-                  .drop("_h", "_rn", "_start"))
+    ranked = hash_rank(df, seed, key, within=(label,), name="_rn")
+    return (ranked.withColumn(name, ((F.col("_rn") - 1) % folds).cast("int"))
+                  .drop("_rn"))
 
 
 def ordinal_codes(df: DataFrame, columns: list[str], large: tuple[str, ...] = (),

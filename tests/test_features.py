@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from epiflow.operators.features import hash_rank
 from epiflow.operators.ordering import global_row_number
 from epiflow.plans import history, messages, models
 from tests.compare import duck
@@ -19,6 +20,17 @@ def test_global_row_number_matches_window(spark):
         sorted(map(tuple, want.select("id", "rn").collect()))
 
 
+@pytest.mark.parametrize("per_bucket", [1_000_000, 50])
+def test_hash_rank_matches_window(spark, per_bucket):
+    df = spark.range(0, 4000).withColumnRenamed("id", "event_id") \
+        .withColumn("label", (F.col("event_id") % 7 == 0).cast("int"))
+    got = hash_rank(df, 42, within=("label",), per_bucket=per_bucket)
+    order = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(42), F.col("event_id")), "event_id")
+    want = df.withColumn("rn", F.row_number().over(order))
+    assert sorted(map(tuple, got.select("event_id", "rn").collect())) == \
+        sorted(map(tuple, want.select("event_id", "rn").collect()))
+
+
 def test_approximate_split_share_and_repeatability(spark, sf001):
     a = models.train_test_split(spark, sf001)
     share = a.where("side = 'train'").count() / a.count()
