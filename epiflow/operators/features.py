@@ -5,7 +5,7 @@ Frequency coding and one-hot encoding are MLlib stages, so a fitted
 pipeline carries its vocabularies and scores unseen or null values as an
 all-zero block.  Exact splits and folds rank rows by a seeded hash in
 hash-prefix buckets (:func:`hash_rank`); ordinal ranks of near-unique values
-use a range-partitioned row number (:func:`global_row_number`).  Neither is
+are numbered inside value-prefix buckets (:func:`prefix_rank`).  Neither is
 a window over the whole table.
 """
 
@@ -16,7 +16,7 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiflow.operators.ordering import global_row_number, number_small
+from epiflow.operators.ordering import number_small, prefix_rank
 from epiflow.schema import MODEL_CATEGORICAL, MODEL_NUMERIC
 
 _HASH_SPACE = 1 << 52
@@ -131,23 +131,23 @@ def stratified_folds(df: DataFrame, folds: int, seed: int, label: str = "is_anom
                   .drop("_rn"))
 
 
-def ordinal_codes(df: DataFrame, columns: list[str], large: tuple[str, ...] = (),
+def ordinal_codes(df: DataFrame, columns: list[str], large: dict[str, Column] | None = None,
                   key: str = "event_id") -> DataFrame:
     """Replace each column by its 0-based rank among the column's sorted
     distinct non-null values; null gets the number of distinct values.
 
-    Columns listed in ``large`` may have about as many distinct values as
-    rows (a time of day); they are ranked with a range-partitioned row
-    number.  Others have few distinct values and are ranked on that small
-    set.  Each code table carries one extra row, null -> k, and is joined
+    Columns in ``large`` may have about as many distinct values as rows (a
+    time of day); each maps to an ordered prefix expression that bounds how
+    many values share a bucket, and is ranked with :func:`prefix_rank`.
+    Others have few distinct values and are ranked on that small set.  Each code table carries one extra row, null -> k, and is joined
     back with null-safe equality; adaptive execution broadcasts the small
     tables, so only the large column's join shuffles the rows.
     """
     out = df
     for c in columns:
         values = df.select(c).where(F.col(c).isNotNull()).distinct()
-        if c in large:
-            ranked = global_row_number(values, [F.col(c)], name="_code")
+        if c in (large or {}):
+            ranked = prefix_rank(values, c, large[c], name="_code")
         else:
             ranked = number_small(values, F.col(c), name="_code")
         codes = ranked.select(F.col(c).alias("_v"), (F.col("_code") - 1).cast("int").alias("_c"))
