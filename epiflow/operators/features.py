@@ -64,6 +64,13 @@ def feature_pipeline(columns=MODEL_CATEGORICAL, numeric: str = MODEL_NUMERIC) ->
     return Pipeline(stages=feature_stages(columns, numeric))
 
 
+def spread_for_training(df: DataFrame) -> DataFrame:
+    """At least one partition per core for iterative fits, which reread their input
+    many times; a no-op when the input already has that many partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def unit_hash(seed: int, *cols: str) -> Column:
     """A seeded hash of ``cols`` mapped to [0, 1): depends on values only."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])

@@ -88,7 +88,7 @@ def train_anomaly_model(spark: SparkSession, data_dir: str, store: str | None =
     """
     rows = model_rows(spark, data_dir)
     train, test = split_rows(rows)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = FE.spread_for_training(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = Pipeline(stages=FE.feature_stages() + [boosted_trees()]).fit(train)
         ModelStore(spark, store or default_store(spark, data_dir)).publish(model, note="boosted_trees")
@@ -140,7 +140,7 @@ def single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     rows = model_rows(spark, data_dir)
     train, test = split_rows(rows)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = FE.spread_for_training(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = Pipeline(stages=FE.feature_stages() + [classifier_specs()[name]]).fit(train)
     finally:
@@ -169,15 +169,23 @@ def compare_spark_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
     train, test = split_rows(rows)
     features = FE.feature_pipeline().fit(train)
-    train_f = features.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    train_f = FE.spread_for_training(features.transform(train).select("features", "label")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     test_f = features.transform(test).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
+    train_f.count()
+    test_f.count()
+
+    def fit_and_score(item):
+        name, estimator = item
+        scored = probability_of_one(estimator.fit(train_f).transform(test_f))
+        m = MET.all_metrics(scored).first().asDict()
+        return (name, m["accuracy"], m["weighted_precision"], m["weighted_recall"],
+                m["weighted_f1"], m["precision"], m["recall"], m["f1"])
+
     try:
-        for name, estimator in classifier_specs().items():
-            scored = probability_of_one(estimator.fit(train_f).transform(test_f))
-            m = MET.all_metrics(scored).first().asDict()
-            results.append((name, m["accuracy"], m["weighted_precision"], m["weighted_recall"],
-                            m["weighted_f1"], m["precision"], m["recall"], m["f1"]))
+        # The four fits are independent jobs over the same cached features.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            results = list(pool.map(fit_and_score, classifier_specs().items()))
     finally:
         train_f.unpersist()
         test_f.unpersist()
@@ -247,7 +255,7 @@ def _ordinal_training(spark: SparkSession, data_dir: str, folds: int = 5):
     sided = FE.exact_split(coded, EXACT_FRACTION, EXACT_SEED)
     assembler = VectorAssembler(inputCols=ORDINAL_COLUMNS, outputCol="features")
     data = assembler.transform(sided).withColumn("label", F.col("is_anomaly").cast("double"))
-    train = FE.stratified_folds(data.where(F.col("side") == "train"), folds, EXACT_SEED)
+    train = FE.spread_for_training(FE.stratified_folds(data.where(F.col("side") == "train"), folds, EXACT_SEED))
     test = data.where(F.col("side") == "test")
     return train.select("event_id", "features", "label", "fold"), test.select("features", "label")
 
