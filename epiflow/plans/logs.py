@@ -98,7 +98,7 @@ MERGE_PARTIAL_COUNTS_SQL = rf"""
 WITH p AS (SELECT string_split({_STRIP_SQL}, chr(9)) AS parts FROM count_lines),
      kv AS (SELECT parts[1] AS key, regexp_replace(parts[2], '^\s+|\s+$', '', 'g') AS raw
             FROM p WHERE len(parts) = 2)
-SELECT key, sum(TRY_CAST(raw AS BIGINT)) AS n FROM kv
+SELECT key, CAST(sum(TRY_CAST(raw AS BIGINT)) AS BIGINT) AS n FROM kv
 WHERE regexp_matches(raw, '^[+-]?[0-9]+$') AND TRY_CAST(raw AS BIGINT) IS NOT NULL
   AND key NOT IN ('EventType', 'Location')
 GROUP BY 1

@@ -64,7 +64,7 @@ WITH long AS (
   UNION ALL SELECT 'location', Location FROM event_history
   UNION ALL SELECT 'severity', Severity FROM event_history)
 SELECT dimension, value, count(*) AS n,
-       100.0 * count(*) / (SELECT count(*) FROM event_history) AS pct
+       100.0 * count(*)::DOUBLE / (SELECT count(*) FROM event_history) AS pct
 FROM long GROUP BY 1, 2
 """
 
@@ -274,8 +274,8 @@ grid AS (SELECT t.event_type, l.severity, l.pos,
                  WHERE e.EventType IS NOT DISTINCT FROM t.event_type AND e.Severity = l.severity) AS n
          FROM types t, levels l)
 SELECT event_type, severity, n,
-       sum(n) OVER (PARTITION BY event_type ORDER BY pos) - n AS lower,
-       sum(n) OVER (PARTITION BY event_type ORDER BY pos) AS upper
+       CAST(sum(n) OVER (PARTITION BY event_type ORDER BY pos) - n AS BIGINT) AS lower,
+       CAST(sum(n) OVER (PARTITION BY event_type ORDER BY pos) AS BIGINT) AS upper
 FROM grid
 """
 
@@ -300,8 +300,8 @@ grid AS (SELECT l.location, v.severity, v.pos, coalesce(c.n, 0) AS n
          FROM locs l CROSS JOIN levels v
          LEFT JOIN counts c ON c.location IS NOT DISTINCT FROM l.location AND c.severity = v.severity)
 SELECT location, severity, n,
-       sum(n) OVER (PARTITION BY location ORDER BY pos) - n AS lower,
-       sum(n) OVER (PARTITION BY location ORDER BY pos) AS upper
+       CAST(sum(n) OVER (PARTITION BY location ORDER BY pos) - n AS BIGINT) AS lower,
+       CAST(sum(n) OVER (PARTITION BY location ORDER BY pos) AS BIGINT) AS upper
 FROM grid
 """
 
