@@ -88,10 +88,11 @@ FROM h WHERE ts IS NOT NULL
 """
 
 
-def extended_calendar_columns(ev: DataFrame) -> DataFrame:
+def extended_calendar_columns(ev: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """event_id, the five calendar columns of ``ts``, then any ``keep`` columns."""
     return ev.select("event_id", hour_of_day("ts").alias("hour_of_day"), day_name("ts").alias("day_name"),
                      year_month("ts").alias("year_month"), F.to_date("ts").alias("date"),
-                     time_of_day("ts").alias("time_of_day"))
+                     time_of_day("ts").alias("time_of_day"), *(keep or []))
 
 
 def extended_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
