@@ -5,7 +5,7 @@ Frequency coding and one-hot encoding are MLlib stages, so a fitted
 pipeline carries its vocabularies and scores unseen or null values as an
 all-zero block.  Exact splits and folds rank rows by a seeded hash in
 hash-prefix buckets (:func:`hash_rank`); ordinal ranks of near-unique values
-are numbered inside value-prefix buckets (:func:`prefix_rank`).  Neither is
+are numbered inside value-prefix buckets (:func:`ordinal_codes`).  Neither is
 a window over the whole table.
 """
 
@@ -15,8 +15,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from epiflow.operators.ordering import number_small, prefix_rank
 from epiflow.schema import MODEL_CATEGORICAL, MODEL_NUMERIC
 
 _HASH_SPACE = 1 << 52
@@ -138,31 +138,56 @@ def stratified_folds(df: DataFrame, folds: int, seed: int, label: str = "is_anom
                   .drop("_rn"))
 
 
-def ordinal_codes(df: DataFrame, columns: list[str], large: dict[str, Column] | None = None,
-                  key: str = "event_id") -> DataFrame:
+def _sortable_text(df: DataFrame, column: str) -> Column:
+    """Text that sorts like the value: zero-padded non-negative integers, ISO
+    dates, strings as they are."""
+    kind = df.schema[column].dataType
+    if isinstance(kind, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return F.lpad(F.col(column).cast("string"), 20, "0")
+    return F.col(column).cast("string")
+
+
+def ordinal_codes(df: DataFrame, columns: list[str], prefixes: dict[str, int] | None = None) -> DataFrame:
     """Replace each column by its 0-based rank among the column's sorted
     distinct non-null values; null gets the number of distinct values.
 
-    Columns in ``large`` may have about as many distinct values as rows (a
-    time of day); each maps to an ordered prefix expression that bounds how
-    many values share a bucket, and is ranked with :func:`prefix_rank`.
-    Others have few distinct values and are ranked on that small set.  Each code table carries one extra row, null -> k, and is joined
-    back with null-safe equality; adaptive execution broadcasts the small
-    tables, so only the large column's join shuffles the rows.
+    One pass over the rows collects the distinct (column, value) pairs of all
+    columns together.  Values are ranked per column inside buckets: a column
+    listed in ``prefixes`` (one with about as many distinct values as rows,
+    such as a time of day) is bucketed on that many leading characters, which
+    bounds a bucket's size; the others form a single bucket, bounded by their
+    small domain.  A rank is the count of values in earlier buckets (a small
+    table) plus the row number inside the bucket.  The code table is
+    checkpointed once and joined back in one pass over the rows; adaptive
+    execution broadcasts the small columns' codes.
     """
+    prefixes = prefixes or {}
+    text = {c: _sortable_text(df, c) for c in columns}
+    pairs = (df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("_c"), text[c].alias("_v"))
+                                           for c in columns])).alias("_p"))
+               .select("_p._c", "_p._v").where(F.col("_v").isNotNull()).distinct())
+    bucket = F.lit("")
+    for c, n in prefixes.items():
+        bucket = F.when(F.col("_c") == c, F.substring("_v", 1, n)).otherwise(bucket)
+    pairs = pairs.withColumn("_bk", bucket)
+    counts = pairs.groupBy("_c", "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
+    # One row per (column, bucket): bounded by the domains and the prefix width.
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(
+        Window.partitionBy("_c").orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    local = F.row_number().over(Window.partitionBy("_c", "_bk").orderBy("_v"))
+    codes = (pairs.join(F.broadcast(offsets.select("_c", "_bk", "_off")), ["_c", "_bk"])
+                  .select("_c", "_v", (F.col("_off") + local - 1).cast("int").alias("_code")))
+    nulls = counts.groupBy("_c").agg(F.sum("_cnt").cast("int").alias("_code")) \
+                  .select("_c", F.lit(None).cast("string").alias("_v"), "_code")
+    # Materialised once (a reliable checkpoint in the shared folder): every
+    # join below reads it instead of recomputing the distinct pairs.
+    table = codes.unionByName(nulls).checkpoint(eager=True)
     out = df
     for c in columns:
-        values = df.select(c).where(F.col(c).isNotNull()).distinct()
-        if c in (large or {}):
-            ranked = prefix_rank(values, c, large[c], name="_code")
-        else:
-            ranked = number_small(values, F.col(c), name="_code")
-        codes = ranked.select(F.col(c).alias("_v"), (F.col("_code") - 1).cast("int").alias("_c"))
-        k = codes.agg(F.count(F.lit(1)).cast("int").alias("_c")) \
-                 .select(F.lit(None).cast(df.schema[c].dataType).alias("_v"), "_c")
-        table = codes.unionByName(k)
-        out = (out.join(table, out[c].eqNullSafe(table["_v"]), "left")
-                  .withColumn(c, F.col("_c")).drop("_v", "_c"))
+        t = table.where(F.col("_c") == c).select("_v", "_code")
+        out = (out.withColumn("_s", text[c])
+                  .join(t, F.col("_s").eqNullSafe(t["_v"]), "left")
+                  .withColumn(c, F.col("_code")).drop("_s", "_v", "_code"))
     return out
 
 

@@ -217,8 +217,8 @@ def ordinal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     ev = read_history(spark, data_dir).where(F.col("ts").isNotNull())
     wide = extended_calendar_columns(ev, keep=["event_type", "location", "severity", "is_anomaly"])
-    # A second of the day holds at most a million distinct microsecond times.
-    coded = FE.ordinal_codes(wide, ORDINAL_COLUMNS, large={"time_of_day": F.substring("time_of_day", 1, 8)})
+    # HH:mm:ss: a second of the day holds at most a million distinct microsecond times.
+    coded = FE.ordinal_codes(wide, ORDINAL_COLUMNS, prefixes={"time_of_day": 8})
     return coded.select("event_id", *ORDINAL_COLUMNS, "is_anomaly")
 
 
