@@ -82,10 +82,15 @@ def approximate_split(df: DataFrame, fraction: float, seed: int, key: str = "eve
     return df.withColumn("side", F.when(unit_hash(seed, key) < fraction, "train").otherwise("test"))
 
 
+# At most 2^20 buckets per group: the broadcast offset table stays around 25 MB
+# however many rows there are; past a trillion rows the buckets grow instead.
+_MAX_BUCKET_BITS = 20
+
+
 def _bucket_bits(rows: int, per_bucket: int = 1_000_000) -> int:
     """Top hash bits to bucket on so that buckets hold about ``per_bucket`` rows."""
     bits = 1
-    while bits < 24 and (rows >> bits) > per_bucket:
+    while bits < _MAX_BUCKET_BITS and (rows >> bits) > per_bucket:
         bits += 1
     return bits
 
