@@ -250,7 +250,13 @@ def stratified_fold_assignment(spark: SparkSession, data_dir: str, folds: int =
 
 
 def _ordinal_training(spark: SparkSession, data_dir: str, folds: int = 5):
-    coded = ordinal_rows(spark, data_dir)
+    """Ordinal features split exactly 75/25, the training part dealt into folds.
+
+    The coded rows are checkpointed once: the exact split and the folds
+    count and rank them several times, and each pass would otherwise
+    re-read and re-join the history.
+    """
+    coded = ordinal_rows(spark, data_dir).checkpoint(eager=True)
     sided = FE.exact_split(coded, EXACT_FRACTION, EXACT_SEED)
     assembler = VectorAssembler(inputCols=ORDINAL_COLUMNS, outputCol="features")
     data = assembler.transform(sided).withColumn("label", F.col("is_anomaly").cast("double"))
