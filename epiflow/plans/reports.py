@@ -16,7 +16,7 @@ from epiflow.operators import reports as R
 from epiflow.operators.ordering import number_small
 from epiflow.schema import EVENT_TYPES, REPORT_CITIES
 from epiflow.session import use_utc
-from epiflow.sources.tables import read_history
+from epiflow.sources.tables import read_history, read_table
 
 _TS = duckdb_event_time('"Timestamp"')
 _WITH_TS = f"WITH h AS (SELECT *, {_TS} AS ts FROM event_history)"
@@ -317,7 +317,7 @@ SEVERITY_SCORE_SQL = f"SELECT event_id, Severity AS severity, {_SCORE_SQL} AS se
 
 def history_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest event_id, numbered; a top-n, not a sample."""
-    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/event_history.parquet")
+    raw = read_table(spark, data_dir, "event_history")
     first = raw.orderBy("event_id").limit(n)
     return number_small(first, "event_id").select("position", *raw.columns)
 

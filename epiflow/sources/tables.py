@@ -1,8 +1,9 @@
 """Batch readers for the Parquet tables of a data folder.
 
 Each table is one Parquet dataset named ``<table>.parquet`` under a folder.
-Readers declare nothing beyond what Parquet stores, so column pruning and
-filter pushdown reach the scan.
+Known tables are read with their declared schema, so a file with other
+column types fails at the boundary instead of deep inside a job; column
+pruning and filter pushdown still reach the scan.
 """
 
 from __future__ import annotations
@@ -11,7 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.functions.timestamps import parse_event_time
-from epiflow.schema import HISTORY_COLUMNS
+from epiflow.schema import (ENVELOPE_SCHEMA, GAZETTEER_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA,
+                            LINE_SCHEMA, PREDICTION_SCHEMA, TRAIN_ROW_SCHEMA)
+
+DECLARED = {
+    "event_history": HISTORY_SCHEMA,
+    "health_messages": ENVELOPE_SCHEMA,
+    "train_rows": TRAIN_ROW_SCHEMA,
+    "archive_lines": LINE_SCHEMA,
+    "event_log_lines": LINE_SCHEMA,
+    "count_lines": LINE_SCHEMA,
+    "prediction_rows": PREDICTION_SCHEMA,
+    "gazetteer": GAZETTEER_SCHEMA,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,7 +32,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if name in DECLARED:
+        reader = reader.schema(DECLARED[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def history_events(raw: DataFrame) -> DataFrame:
