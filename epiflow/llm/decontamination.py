@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.llm.text import broadcast_if_small, where_in_place
+from epiflow.llm.text import broadcast_if_small, settled
 from epiflow.sources.tables import read_table
 
 UNITS = ("mm cm m km in ft mi mg g kg lb oz ml l s min h ms kb mb gb "
@@ -89,7 +89,7 @@ def shared_templates(docs: DataFrame, items: DataFrame, min_words: int = 13, min
     one_to_one = ((pairs == F.size(F.array_distinct("_slots.asked")))
                   & (pairs == F.size(F.array_distinct("_slots.found"))))
     enough = F.col("n_words") >= F.least(F.lit(min_words), F.ceil(min_share * F.size("item")))
-    return where_in_place(together, enough & one_to_one).select("doc_id", "item_id", "at", "n_words", "n_slots", "n_changed")
+    return settled(together).where(enough & one_to_one).select("doc_id", "item_id", "at", "n_words", "n_slots", "n_changed")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.llm.text import words
+from epiflow.llm.text import settled, words
 from epiflow.sources.tables import read_table
 
 # Phrases of page furniture; they only count in lines short enough to be furniture.
@@ -61,7 +61,7 @@ def with_repeats(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, text: str = "text", min_words: int = 10,
-                  max_repeat_percent: int = 20, min_kept_share: float = 0.5) -> DataFrame:
+                  max_repeat_percent: int = 20, min_kept_share: float = 0.35) -> DataFrame:
     """Add the cleaned text, the counts behind the verdict and the verdict.
 
     New columns: ``clean_text`` (lines that pass), ``n_words``, ``word_chars``,
@@ -74,7 +74,8 @@ def judge_quality(docs: DataFrame, text: str = "text", min_words: int = 10,
     source = F.coalesce(F.col(text), F.lit(""))
     counted = with_repeats(docs.withColumn("_words", words(F.col(text))))
     lines = F.split(source, "\n")
-    return (counted
+    return settled(
+        counted
             .withColumn("n_words", F.size("_words").cast("long"))
             .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
             .withColumn("n_symbols", F.regexp_count(source, F.lit(r"[#*$%&|<>]")).cast("long"))

@@ -27,13 +27,12 @@ def broadcast_if_small(frame: DataFrame, rows: int = 200_000) -> DataFrame:
     return F.broadcast(frame) if frame.limit(rows + 1).count() <= rows else frame
 
 
-def where_in_place(frame: DataFrame, condition: Column) -> DataFrame:
-    """Filter rows on worked-out columns without moving the filter.
+def settled(frame: DataFrame) -> DataFrame:
+    """``frame`` with its columns worked out once, before any filter that is added later.
 
-    The optimiser would move it towards the scan and write the expressions
-    behind its columns out again there, inside one another, so that a text is
-    split anew for each of its words. It leaves a filter above a column like
-    the partition's number.
+    The optimiser would move such a filter towards the scan and write the
+    expressions behind its columns out again there, inside one another, so
+    that a text is split anew for each of its words. It leaves filters above a
+    column like the partition's number.
     """
-    marked = frame.withColumn("_here", F.spark_partition_id())
-    return marked.where(condition & (F.col("_here") >= 0)).drop("_here")
+    return frame.withColumn("_here", F.spark_partition_id()).where("_here >= 0").drop("_here")
