@@ -18,14 +18,14 @@ from epiflow.llm.line_dedup import drop_repeated_runs
 from epiflow.llm.near_duplicates import drop_near_duplicates
 from epiflow.llm.packing import default_tokenizer, packed_sequences
 from epiflow.llm.quality_rules import judge_quality
-from epiflow.llm.text import where_in_place
+from epiflow.llm.text import settled
 from epiflow.session import run_dir
 from epiflow.sources.tables import read_table
 
 
 def with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Rows that still have words, with ``n_chars`` brought up to date."""
-    left = where_in_place(docs, F.col("text").rlike(r"\S"))
+    left = settled(docs).where(F.col("text").rlike(r"\S"))
     if "n_chars" in columns:
         left = left.withColumn("n_chars", F.length("text").cast("long"))
     return left.select(*columns)
@@ -33,7 +33,7 @@ def with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove failing lines, and documents that the quality rules reject."""
-    judged = where_in_place(judge_quality(docs), F.col("kept")).withColumn("text", F.col("clean_text"))
+    judged = judge_quality(docs).where("kept").withColumn("text", F.col("clean_text"))
     return with_text(judged, docs.columns)
 
 
