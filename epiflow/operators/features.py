@@ -152,6 +152,9 @@ def _sortable_text(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("string")
 
 
+BROADCAST_CODES = 50_000
+
+
 def ordinal_codes(df: DataFrame, columns: list[str], prefixes: dict[str, int] | None = None) -> DataFrame:
     """Replace each column by its 0-based rank among the column's sorted
     distinct non-null values; null gets the number of distinct values.
@@ -187,12 +190,16 @@ def ordinal_codes(df: DataFrame, columns: list[str], prefixes: dict[str, int] |
     # Materialised once (a reliable checkpoint in the shared folder): every
     # join below reads it instead of recomputing the distinct pairs.
     table = codes.unionByName(nulls).checkpoint(eager=True)
+    sizes = {r["_c"]: r["n"] for r in table.groupBy("_c").agg(F.count("*").alias("n")).collect()}
     out = df
     for c in columns:
         t = table.where(F.col("_c") == c).select("_v", "_code")
+        if sizes.get(c, 0) <= BROADCAST_CODES:  # counted, so only a small dictionary is sent out
+            t = F.broadcast(t)
         out = (out.withColumn("_s", text[c])
                   .join(t, F.col("_s").eqNullSafe(t["_v"]), "left")
-                  .withColumn(c, F.col("_code")).drop("_s", "_v", "_code"))
+                  # A column without any value has no dictionary; its nulls get code 0.
+                  .withColumn(c, F.coalesce("_code", F.lit(0))).drop("_s", "_v", "_code"))
     return out
 
 

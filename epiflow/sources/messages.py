@@ -31,9 +31,16 @@ def distinct_envelopes(env: DataFrame) -> DataFrame:
 
 
 def is_decodable(value: Column) -> Column:
-    """Non-null, valid UTF-8 and a JSON object."""
-    return F.coalesce(value.isNotNull() & F.is_valid_utf8(value)
-                      & F.json_object_keys(value.cast("string")).isNotNull(), F.lit(False))
+    """Non-null, valid UTF-8 and exactly one JSON object.
+
+    The text is parsed strictly as the only element of an array, so raw control
+    characters, single quotes, text after the object and a second object all
+    fail, and so does an object that names a key twice.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
+    one_object = (F.schema_of_variant(parsed).startswith("ARRAY<OBJECT<")
+                  & F.try_variant_get(parsed, "$[1]", "variant").isNull())
+    return F.coalesce(value.isNotNull() & F.is_valid_utf8(value) & one_object, F.lit(False))
 
 
 def decode(env: DataFrame, keep: list[str] | None = None) -> DataFrame:
