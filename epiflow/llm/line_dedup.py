@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from epiflow.sources.tables import read_table
 
 # Text that was re-wrapped keeps its sentences, so a line also ends after one.
-LINE_ENDS = r"(?<=\n)|(?<=[.!?。！？])(?=\s)"
+LINE_ENDS = r"(?<=\n)|(?<=[.!?。！？])(?=[^\S\n]+\S)"
 # Shorter lines recur by chance. They are compared, but mark no place.
 ANCHOR_WORDS = 4
 WINDOW = 2

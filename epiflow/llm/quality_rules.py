@@ -16,9 +16,10 @@ from epiflow.llm.text import settled, words
 from epiflow.sources.tables import read_table
 
 # Phrases of page furniture; they only count in lines short enough to be furniture.
-BOILERPLATE = (r"(?i)\b(all rights reserved|cookies?|privacy policy|terms (of|and) (use|service|conditions)"
+# Licence lines stay: they say how the text may be used.
+BOILERPLATE = (r"(?i)\b(cookies?|privacy policy|terms (of|and) (use|service|conditions)"
                r"|enable javascript|sign (in|up)|log ?in|subscribe|newsletter|read more|click here"
-               r"|skip to content|share this|licensed under|released under)\b")
+               r"|skip to content|share this)\b")
 BOILERPLATE_WORDS = 25
 
 # A separator standing alone between menu entries.
