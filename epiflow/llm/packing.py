@@ -11,7 +11,9 @@ part would leave more than a few per cent of a sequence empty.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +25,10 @@ CAPACITY = 1024
 END_ID = 0  # closes every document
 UNCUT_CLASS = 16  # parts this small waste under 1/16 of a sequence and stay whole
 DOCUMENTS_PER_GROUP = 50_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+CACHED_LENGTH = 64
+# The four control characters are white space to Python but not to the tokeniser.
+WORDS = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
 def piece_lengths(total: int, capacity: int = CAPACITY) -> list[int]:
@@ -37,41 +42,31 @@ def piece_lengths(total: int, capacity: int = CAPACITY) -> list[int]:
     return pieces
 
 
+@lru_cache(maxsize=1)
 def word_encoder(path: str):
     """A function from text to token ids as little-endian 32-bit bytes.
 
-    The pre-tokeniser never joins a space to the word before it, so a text is
-    encoded word by word, and words met before come from a cache of bounded
-    size. Texts with runs of white space, where this doesn't hold, are encoded
-    whole.
+    The pre-tokeniser always cuts between a visible character and white space,
+    so a text is encoded word by word, each with the white space before it, and
+    words met before come from a cache of bounded size. The encoder stays with
+    the Python worker, so later tasks start with the words of earlier ones.
     """
-    import re
-
     import numpy as np
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    run_of_space = re.compile(r"\s\s|\A\s|\s\Z")
-
-    def ids(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     class Known(dict):
         def __missing__(self, word: str) -> bytes:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = found = ids(word)
+            found = np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            if len(word) <= CACHED_LENGTH:
+                if len(self) >= CACHED_WORDS:
+                    self.clear()
+                self[word] = found
             return found
 
     known = Known()
-
-    def encode(text: str) -> bytes:
-        if run_of_space.search(text):
-            return ids(text)
-        first, *others = text.split(" ")
-        return ids(first) + b"".join([known[" " + word] for word in others])
-
-    return encode
+    return lambda text: b"".join([known[word] for word in WORDS.findall(text)])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
