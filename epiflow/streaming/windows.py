@@ -1,134 +1,96 @@
 """Count windows: tumbling windows of ``size`` messages per source partition.
 
-Structured Streaming has no row numbers, so the window state lives in
-``applyInPandasWithState``, keyed by (topic, partition).  A partition's
-offsets are consecutive, so a message is placed only once every offset
-before it has been seen: messages that arrive early wait in state until the
-gap before them is filled.  Undecodable messages advance the offset but do
-not enter windows.  Placed messages fill the open window; each complete
-window is emitted and at most ``size - 1`` placed messages wait for the
-next.  Which messages share a window therefore depends neither on arrival
-order, nor on micro-batch sizes, nor on restarts.
-
-A partition's first offset comes from ``start_offsets`` when the source
-knows it (Kafka's earliest offsets, or the minimum of a landed table), and
-otherwise from the first micro-batch that holds the partition.  Each
-micro-batch holds at most what the trigger admits (``maxOffsetsPerTrigger``
-or ``maxFilesPerTrigger``), which bounds what one key's call receives.  The
-batch equivalent numbers messages per partition in offset order and keeps
-the complete windows.
+Windows follow offset order, and offsets may have gaps: compacted topics and
+transactional producers leave some.  So nothing waits for a missing offset.
+Each micro-batch counts on from a mark, the end of the last complete window
+that none of the messages since then precedes, and emits every complete
+window after it.  A message that arrives late moves the windows behind it;
+those are emitted again, and the newest row of a message counts.
+The result is what one batch run over all messages gives, whatever the
+arrival order, micro-batch sizes or restarts.
+
+Marks hold one row per source partition and micro-batch.  Messages are
+numbered by a range-partitioned row number, so no task holds a whole source
+partition.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from epiflow.operators.ordering import global_row_number
 
-# The pandas functions here travel with the task, so Python workers need not
-# have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-WINDOW_INPUT = ["offset", "decodable", "event_type", "location", "severity", "ts_micros"]
+SOURCE = ["topic", "partition"]
 
-WINDOWED_SCHEMA = T.StructType([
+MARK_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("window_id", T.LongType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("location", T.StringType()),
-    T.StructField("severity", T.StringType()),
-    T.StructField("ts_micros", T.LongType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("next_offset", T.LongType()),
-    T.StructField("placed", T.LongType()),
-    T.StructField("open_rows", T.StringType()),
-    T.StructField("early_rows", T.StringType()),
+    T.StructField("batch", T.LongType()),
+    T.StructField("first_new", T.LongType()),   # smallest offset that the micro-batch brought
+    T.StructField("n_windows", T.LongType()),   # complete windows so far
+    T.StructField("last_offset", T.LongType()),  # where the last of them ends; -1 before the first
 ])
 
 
-def _frame(raw: str) -> pd.DataFrame:
-    return pd.DataFrame(json.loads(raw), columns=WINDOW_INPUT)
-
-
-def _assign(size: int, start_offsets: dict):
-    def assign(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        topic, partition = key
-        if state.exists:
-            next_offset, placed, open_raw, early_raw = state.get
-            open_rows, early = _frame(open_raw), _frame(early_raw)
-        else:
-            next_offset, placed = None, 0
-            open_rows, early = pd.DataFrame(columns=WINDOW_INPUT), pd.DataFrame(columns=WINDOW_INPUT)
-        # Arrow batches are consumed one at a time: memory holds the rows that
-        # arrived ahead of a gap and the open window, not the whole micro-batch.
-        for new in batches:
-            new = new[WINDOW_INPUT]
-            if next_offset is None:
-                next_offset = start_offsets.get((topic, int(partition)), int(new["offset"].min()))
-            waiting = pd.concat([early, new], ignore_index=True).drop_duplicates("offset")
-            waiting = waiting[waiting["offset"] >= next_offset].sort_values("offset", kind="stable")
-            expected = next_offset + np.arange(len(waiting))
-            run = int(np.cumprod(waiting["offset"].to_numpy(dtype="int64") == expected).sum())
-            released, early = waiting.iloc[:run], waiting.iloc[run:]
-            next_offset += run
-            ready = released[released["decodable"].astype(bool)]
-            rows = pd.concat([open_rows, ready], ignore_index=True)
-            first = placed - len(open_rows)             # window position of rows[0]
-            placed = first + len(rows)
-            complete = placed // size * size - first
-            done, open_rows = rows.iloc[:complete].copy(), rows.iloc[complete:]
-            if len(done):
-                done["window_id"] = (first + pd.RangeIndex(complete)) // size
-                done["topic"], done["partition"] = topic, partition
-                done["offset"] = done["offset"].astype("int64")
-                done["ts_micros"] = done["ts_micros"].astype("Int64")
-                yield done[WINDOWED_SCHEMA.fieldNames()]
-        state.update((int(next_offset), int(placed), open_rows.to_json(orient="values"),
-                      early.to_json(orient="values")))
-    return assign
-
-
-def count_windows_stream(messages: DataFrame, size: int = 5,
-                         start_offsets: dict | None = None) -> DataFrame:
-    """Streaming: complete count windows per (topic, partition), in append mode.
-
-    ``messages`` holds every distinct message (decodable or not) with topic,
-    partition, offset, decodable, event_type, location, severity and ``ts``.
-    """
-    prepared = messages.select("topic", "partition", "offset", "decodable", "event_type", "location",
-                               "severity", F.unix_micros("ts").alias("ts_micros"))
-    return prepared.groupBy("topic", "partition").applyInPandasWithState(
-        _assign(size, dict(start_offsets or {})), WINDOWED_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def count_windows_batch(events: DataFrame, size: int = 5) -> DataFrame:
-    """Batch: the same windows from a row number per partition in offset order.
+def with_window_id(events: DataFrame, size: int = 5) -> DataFrame:
+    """Add ``window_id``, null for the messages of each partition's last, incomplete window.
 
     Rows are numbered with a range-partitioned row number over (topic,
     partition, offset) and each source partition's first number comes from
     a per-partition count, so a dominant partition is not one task.
     """
     numbered = global_row_number(events, [F.col("topic"), F.col("partition"), F.col("offset")], "_rn")
-    counts = events.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_n"))
+    counts = events.groupBy(*SOURCE).agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(
-        Window.orderBy("topic", "partition").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (numbered.join(starts, ["topic", "partition"])
+        Window.orderBy(*SOURCE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (numbered.join(starts, SOURCE)
                     .withColumn("_i", F.col("_rn") - F.col("_start") - 1)
-                    .where(F.col("_i") < F.floor(F.col("_n") / size) * size)
-                    .withColumn("window_id", F.floor(F.col("_i") / size).cast("long"))
+                    .withColumn("window_id", F.when(F.col("_i") < F.floor(F.col("_n") / size) * size,
+                                                    F.floor(F.col("_i") / size).cast("long")))
                     .drop("_i", "_n", "_rn", "_start"))
+
+
+def count_windows(events: DataFrame, size: int = 5) -> DataFrame:
+    """Messages of complete windows with their ``window_id``; the others are dropped."""
+    return with_window_id(events, size).where(F.col("window_id").isNotNull())
+
+
+def resume_marks(new: DataFrame, marks: DataFrame, batch: int) -> DataFrame:
+    """Per source partition of ``new``, the last earlier mark that still holds, in MARK_SCHEMA.
+
+    A mark holds while no later micro-batch brought an offset before its end.
+    """
+    firsts = new.groupBy(*SOURCE).agg(F.min("offset").alias("first_new"))
+    since = Window.partitionBy(*SOURCE).orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
+    now = firsts.select(*SOURCE, F.lit(batch).cast("long").alias("batch"), "first_new",
+                        F.lit(None).cast("long").alias("n_windows"), F.lit(None).cast("long").alias("last_offset"))
+    held = (marks.where(F.col("batch") < batch).unionByName(now)
+            .withColumn("_earliest", F.min("first_new").over(since))
+            .where(F.col("last_offset") < F.col("_earliest"))
+            .groupBy(*SOURCE).agg(F.max(F.struct("n_windows", "last_offset")).alias("_mark")))
+    return now.drop("n_windows", "last_offset").join(held, SOURCE, "left").select(
+        *SOURCE, "batch", "first_new", F.coalesce("_mark.n_windows", F.lit(0)).cast("long").alias("n_windows"),
+        F.coalesce("_mark.last_offset", F.lit(-1)).cast("long").alias("last_offset"))
+
+
+def windows_after(messages: DataFrame, resumed: DataFrame, size: int = 5) -> DataFrame:
+    """``messages`` behind the marks of ``resumed`` (one row per source partition) with their ``window_id``.
+
+    It is null in the incomplete window: a late message can push the last one
+    of a complete window out into it, which takes back what was emitted.
+    """
+    marks = F.broadcast(resumed.select(*SOURCE, "n_windows", "last_offset"))
+    behind = messages.join(marks, SOURCE).where(F.col("offset") > F.col("last_offset"))
+    return (with_window_id(behind, size)
+            .withColumn("window_id", F.col("window_id") + F.col("n_windows")).drop("n_windows", "last_offset"))
+
+
+def moved_marks(resumed: DataFrame, emitted: DataFrame) -> DataFrame:
+    """``resumed`` moved to the end of the windows just emitted, in MARK_SCHEMA."""
+    ends = (emitted.where(F.col("window_id").isNotNull()).groupBy(*SOURCE)
+            .agg((F.max("window_id") + 1).alias("_windows"), F.max("offset").alias("_last")))
+    return resumed.join(ends, SOURCE, "left").select(
+        *SOURCE, "batch", "first_new", F.coalesce("_windows", "n_windows").alias("n_windows"),
+        F.coalesce("_last", "last_offset").alias("last_offset"))

@@ -9,7 +9,7 @@ from epiflow.operators import metrics as MET
 from epiflow.operators import reports as R
 from epiflow.operators.features import frequency_indexer
 from epiflow.operators.routing import route, unrouted
-from epiflow.streaming.windows import count_windows_batch
+from epiflow.streaming.windows import count_windows
 
 ROWS = [
     (1, "vaccination", dt.datetime(2023, 12, 31, 23, 59, 59), "Boston", "low", "first dose", 0, 0),
@@ -64,7 +64,7 @@ def test_routing(ev):
 def test_count_windows_hold_back_incomplete(ev):
     env = ev.withColumn("topic", F.lit("t")).withColumn("partition", F.lit(0)) \
             .withColumn("offset", F.col("event_id"))
-    got = count_windows_batch(env, 5).collect()
+    got = count_windows(env, 5).collect()
     assert sorted(r.event_id for r in got) == [1, 2, 3, 4, 5]
     assert {r.window_id for r in got} == {0}
 
