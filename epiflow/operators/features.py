@@ -155,8 +155,8 @@ def _sortable_text(df: DataFrame, column: str) -> Column:
 BROADCAST_CODES = 50_000
 
 
-def ordinal_codes(df: DataFrame, columns: list[str], prefixes: dict[str, int] | None = None) -> DataFrame:
-    """Replace each column by its 0-based rank among the column's sorted
+def ordinal_dictionary(df: DataFrame, columns: list[str], prefixes: dict[str, int] | None = None) -> DataFrame:
+    """(column, value, code): each value's 0-based rank among the column's sorted
     distinct non-null values; null gets the number of distinct values.
 
     One pass over the rows collects the distinct (column, value) pairs of all
@@ -165,9 +165,7 @@ def ordinal_codes(df: DataFrame, columns: list[str], prefixes: dict[str, int] |
     such as a time of day) is bucketed on that many leading characters, which
     bounds a bucket's size; the others form a single bucket, bounded by their
     small domain.  A rank is the count of values in earlier buckets (a small
-    table) plus the row number inside the bucket.  The code table is
-    checkpointed once and joined back in one pass over the rows; adaptive
-    execution broadcasts the small columns' codes.
+    table) plus the row number inside the bucket.
     """
     prefixes = prefixes or {}
     text = {c: _sortable_text(df, c) for c in columns}
@@ -188,21 +186,33 @@ def ordinal_codes(df: DataFrame, columns: list[str], prefixes: dict[str, int] |
     nulls = counts.groupBy("_c").agg(F.sum("_cnt").cast("int").alias("_code")) \
                   .select("_c", F.lit(None).cast("string").alias("_v"), "_code")
     # Materialised once (a reliable checkpoint in the shared folder): every
-    # join below reads it instead of recomputing the distinct pairs.
-    table = codes.unionByName(nulls).checkpoint(eager=True)
-    sizes = {r["_c"]: r["n"] for r in table.groupBy("_c").agg(F.count("*").alias("n")).collect()}
+    # join reads it instead of recomputing the distinct pairs.
+    return codes.unionByName(nulls).toDF("column", "value", "code").checkpoint(eager=True)
+
+
+def apply_ordinals(df: DataFrame, columns: list[str], dictionary: DataFrame) -> DataFrame:
+    """Replace each column by its codes in ``dictionary``.
+
+    Null, and a value that the dictionary lacks, gets the number of the
+    column's values. Small dictionaries are broadcast; that of a near-unique
+    column is joined by shuffle.
+    """
+    sizes = {r["column"]: r["code"] for r in dictionary.where("value IS NULL").collect()}  # one row a column
     out = df
     for c in columns:
-        t = table.where(F.col("_c") == c).select("_v", "_code")
-        if sizes.get(c, 0) <= BROADCAST_CODES:  # counted, so only a small dictionary is sent out
-            t = F.broadcast(t)
-        out = (out.withColumn("_s", text[c])
-                  .join(t, F.col("_s").eqNullSafe(t["_v"]), "left")
-                  # A column without any value has no dictionary; its nulls get code 0.
-                  .withColumn(c, F.coalesce("_code", F.lit(0))).drop("_s", "_v", "_code"))
+        size = sizes.get(c, 0)
+        codes = dictionary.where(F.col("column") == c).select(F.col("value").alias("_v"), F.col("code").alias("_code"))
+        out = (out.withColumn("_s", _sortable_text(df, c))
+                  .join(F.broadcast(codes) if size < BROADCAST_CODES else codes, F.col("_s").eqNullSafe(F.col("_v")), "left")
+                  .withColumn(c, F.coalesce("_code", F.lit(size))).drop("_s", "_v", "_code"))
     return out
 
 
+def ordinal_codes(df: DataFrame, columns: list[str], prefixes: dict[str, int] | None = None) -> DataFrame:
+    """Replace each column by its codes in the columns' own dictionary."""
+    return apply_ordinals(df, columns, ordinal_dictionary(df, columns, prefixes))
+
+
 def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """(x, y, r) for every ordered pair: sample covariance over the product of
     sample deviations, null when either column is constant; one aggregate."""

@@ -7,7 +7,7 @@ arithmetic on that one row, with 0 on a zero denominator.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -15,8 +15,8 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: tp, fp, fn, tn and n."""
+def confusion_counts(scored: DataFrame | GroupedData, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """tp, fp, fn, tn and n: one row, or one for each group."""
     y, p = F.col(label).cast("int"), F.col(prediction).cast("int")
     return scored.agg(F.count_if((y == 1) & (p == 1)).alias("tp"),
                       F.count_if((y == 0) & (p == 1)).alias("fp"),
@@ -25,17 +25,20 @@ def confusion_counts(scored: DataFrame, label: str = "label", prediction: str =
                       F.count(F.lit(1)).alias("n"))
 
 
-def binary_from_counts(c: DataFrame) -> DataFrame:
-    """accuracy, precision, recall, f1 of label 1."""
+def with_binary_metrics(c: DataFrame) -> DataFrame:
+    """Rows of counts with accuracy and precision, recall and f1 of label 1 added."""
     tp, fp, fn, tn, n = (F.col(x) for x in ("tp", "fp", "fn", "tn", "n"))
-    precision = _ratio(tp, tp + fp)
-    recall = _ratio(tp, tp + fn)
-    return (c.select(_ratio(tp + tn, n).alias("accuracy"), precision.alias("precision"),
-                     recall.alias("recall"))
+    return (c.withColumns({"accuracy": _ratio(tp + tn, n), "precision": _ratio(tp, tp + fp),
+                           "recall": _ratio(tp, tp + fn)})
              .withColumn("f1", _ratio(2 * F.col("precision") * F.col("recall"),
                                       F.col("precision") + F.col("recall"))))
 
 
+def binary_from_counts(c: DataFrame) -> DataFrame:
+    """accuracy, precision, recall, f1 of label 1."""
+    return with_binary_metrics(c).select("accuracy", "precision", "recall", "f1")
+
+
 def weighted_from_counts(c: DataFrame) -> DataFrame:
     """accuracy and class-size-weighted precision, recall and F1."""
     tp, fp, fn, tn, n = (F.col(x) for x in ("tp", "fp", "fn", "tn", "n"))

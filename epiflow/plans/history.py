@@ -177,7 +177,10 @@ FROM m JOIN gazetteer g ON g.name = m.location
 
 def predicted_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved predictions per predicted label; both labels always present."""
-    pred = read_table(spark, data_dir, "prediction_rows")
+    return label_counts(read_table(spark, data_dir, "prediction_rows"))
+
+
+def label_counts(pred: DataFrame) -> DataFrame:
     c = pred.agg(F.count_if(F.col("Is_Anomaly") == 0.0).alias("n0"),
                  F.count_if(F.col("Is_Anomaly") == 1.0).alias("n1"))
     rows = F.array(F.struct(F.lit(0).alias("is_anomaly"), F.col("n0").alias("n")),

@@ -104,3 +104,64 @@ def delivery_delay_quantiles(spark: SparkSession, data_dir: str,
     agg = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("event_type", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                       F.col("_q")[2].alias("p99"))
+
+
+DRIFT_FEATURES = ["EventType", "Location", "Severity", "Day_of_Week", "Hour_of_Day"]
+
+
+def _feature_values(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows per ``keys``, feature and value; null is a value."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in DRIFT_FEATURES])
+    return (rows.select(*keys, F.explode(pairs).alias("_p")).groupBy(*keys, "_p.feature", "_p.value")
+            .agg(F.count("*").cast("decimal(18,0)").alias("n")))
+
+
+def training_stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and model input, how far streamed events lie from the training rows.
+
+    ``distance`` is the total variation distance of the two shares: 1 less
+    what they have in common. ``unknown_share`` is the part of the events
+    whose value is null or not in the training rows. Counts stay exact until
+    the last division.
+    """
+    use_utc(spark)
+    given = read_table(spark, data_dir, "train_rows")
+    n_given = F.lit(given.count()).cast("decimal(18,0)")
+    env = M.distinct_envelopes(M.read_envelopes(spark, data_dir))
+    events = training_rows_from_events(M.decodable_events(env, keep=[]))
+    known = _feature_values(given).select(F.col("feature").alias("_f"), F.col("value").alias("_v"), F.col("n").alias("k"))
+    sent = _feature_values(events, "Year_Month")
+    met = sent.join(known, (F.col("feature") == F.col("_f")) & F.col("value").eqNullSafe(F.col("_v")), "left")
+    totals = sent.groupBy("Year_Month", "feature").agg(F.sum("n").cast("decimal(18,0)").alias("total"))
+    both = met.join(totals, ["Year_Month", "feature"])
+    # The smaller of the two shares, n / total and k / n_given, times total * n_given.
+    common = F.sum(F.least(F.col("n") * n_given, F.coalesce("k", F.lit(0).cast("decimal(18,0)")) * F.col("total")))
+    unknown = F.sum(F.when(F.col("value").isNull() | F.col("k").isNull(), F.col("n")).otherwise(F.lit(0)))
+    return (both.groupBy(F.col("Year_Month").alias("year_month"), "feature", "total")
+            .agg(common.alias("_common"), unknown.alias("_unknown"))
+            .withColumn("_all", F.col("total") * n_given)
+            .select("year_month", "feature", F.col("total").cast("long").alias("n"),
+                    F.try_divide((F.col("_all") - F.col("_common")).cast("double"), F.col("_all").cast("double")).alias("distance"),
+                    F.when(n_given > 0, F.col("_unknown").cast("double") / F.col("total").cast("double")).alias("unknown_share")))
+
+
+_FEATURE_NAMES_SQL = ", ".join(f"'{c}'" for c in DRIFT_FEATURES)
+
+TRAINING_STREAM_DRIFT_SQL = DECODED_CTE_SQL + f""",
+s AS (SELECT strftime(ts, '%Y-%m') AS ym, unnest([{_FEATURE_NAMES_SQL}]) AS f,
+             unnest([event_type, location, severity, strftime(ts, '%a'), CAST(hour(ts) AS VARCHAR)]) AS v
+      FROM ev WHERE decodable AND ts IS NOT NULL),
+a AS (SELECT ym, f, v, count(*) AS n FROM s GROUP BY ALL),
+months AS (SELECT ym, f, sum(n) AS n FROM a GROUP BY ALL),
+trained AS (SELECT unnest([{_FEATURE_NAMES_SQL}]) AS f,
+             unnest([EventType, Location, Severity, Day_of_Week, CAST(Hour_of_Day AS VARCHAR)]) AS v FROM train_rows),
+g AS (SELECT f, v, count(*) AS k FROM trained GROUP BY ALL),
+u AS (SELECT ym, m.f, v FROM months m JOIN g ON g.f = m.f UNION SELECT ym, f, v FROM a)
+SELECT u.ym AS year_month, u.f AS feature, CAST(any_value(m.n) AS BIGINT) AS n,
+       sum(abs(coalesce(a.n, 0) / m.n - coalesce(g.k, 0) / (SELECT count(*) FROM train_rows))) / 2 AS distance,
+       sum(CASE WHEN u.v IS NULL OR g.k IS NULL THEN coalesce(a.n, 0) ELSE 0 END) / any_value(m.n) AS unknown_share
+FROM u JOIN months m ON m.ym = u.ym AND m.f = u.f
+LEFT JOIN a ON a.ym = u.ym AND a.f = u.f AND a.v IS NOT DISTINCT FROM u.v
+LEFT JOIN g ON g.f = u.f AND g.v IS NOT DISTINCT FROM u.v
+GROUP BY 1, 2
+"""

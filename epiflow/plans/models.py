@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epiflow.functions.calendar import hour_of_day, short_weekday, year_month
 from epiflow.operators import features as FE
 from epiflow.operators import metrics as MET
 from epiflow.operators.ordering import number_small
@@ -114,6 +115,26 @@ def latest_model(spark: SparkSession, data_dir: str, store: str | None = None) -
     return found
 
 
+_MODEL_NAMES = {"event_type": "EventType", "location": "Location", "severity": "Severity"}
+
+
+def score_events(model, events: DataFrame) -> DataFrame:
+    """Model predictions for events with ``ts``; null prediction when ``ts`` is null.
+
+    The event columns are renamed to the model's input names (column names
+    are case-insensitive, so both spellings cannot coexist) and back.
+    """
+    present = {k: v for k, v in _MODEL_NAMES.items() if k in events.columns}
+    rows = (events.withColumnsRenamed(present)
+                  .withColumn("Year_Month", year_month("ts"))
+                  .withColumn("Day_of_Week", short_weekday("ts"))
+                  # The model takes no null hour; the prediction of such a row is dropped below.
+                  .withColumn("Hour_of_Day", F.coalesce(hour_of_day("ts"), F.lit(0))))
+    original = [F.col(present.get(c, c)).alias(c) for c in events.columns]
+    return model.transform(rows).select(
+        *original, F.when(F.col("ts").isNotNull(), F.col("prediction")).alias("prediction"))
+
+
 def score_history_file(spark: SparkSession, data_dir: str, output: str | None = None,
                        store: str | None = None) -> DataFrame:
     """Score the history with the saved model and replace a CSV of predictions.
@@ -212,14 +233,18 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("Is_Anomaly").alias("label"))
 
 
-def ordinal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable history rows with the eight columns replaced by their ordinal ranks."""
+def ordinal_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Usable history rows with the eight columns replaced by their ordinal ranks, and the dictionaries."""
     use_utc(spark)
     ev = read_history(spark, data_dir).where(F.col("ts").isNotNull())
     wide = extended_calendar_columns(ev, keep=["event_type", "location", "severity", "is_anomaly"])
     # HH:mm:ss: a second of the day holds at most a million distinct microsecond times.
-    coded = FE.ordinal_codes(wide, ORDINAL_COLUMNS, prefixes={"time_of_day": 8})
-    return coded.select("event_id", *ORDINAL_COLUMNS, "is_anomaly")
+    codes = FE.ordinal_dictionary(wide, ORDINAL_COLUMNS, prefixes={"time_of_day": 8})
+    return FE.apply_ordinals(wide, ORDINAL_COLUMNS, codes).select("event_id", *ORDINAL_COLUMNS, "is_anomaly"), codes
+
+
+def ordinal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ordinal_history(spark, data_dir)[0]
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,20 +274,23 @@ def stratified_fold_assignment(spark: SparkSession, data_dir: str, folds: int =
     return FE.stratified_folds(ev, folds, seed).select("event_id", "is_anomaly", "fold")
 
 
+def ordinal_features(coded: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=ORDINAL_COLUMNS, outputCol="features").transform(coded)
+
+
 def _ordinal_training(spark: SparkSession, data_dir: str, folds: int = 5):
-    """Ordinal features split exactly 75/25, the training part dealt into folds.
+    """Ordinal features split exactly 75/25, the training part dealt into folds, and the dictionaries.
 
     The coded rows are checkpointed once: the exact split and the folds
     count and rank them several times, and each pass would otherwise
     re-read and re-join the history.
     """
-    coded = ordinal_rows(spark, data_dir).checkpoint(eager=True)
-    sided = FE.exact_split(coded, EXACT_FRACTION, EXACT_SEED)
-    assembler = VectorAssembler(inputCols=ORDINAL_COLUMNS, outputCol="features")
-    data = assembler.transform(sided).withColumn("label", F.col("is_anomaly").cast("double"))
+    coded, codes = ordinal_history(spark, data_dir)
+    sided = FE.exact_split(coded.checkpoint(eager=True), EXACT_FRACTION, EXACT_SEED)
+    data = ordinal_features(sided).withColumn("label", F.col("is_anomaly").cast("double"))
     train = FE.spread_for_training(FE.stratified_folds(data.where(F.col("side") == "train"), folds, EXACT_SEED))
     test = data.where(F.col("side") == "test")
-    return train.select("event_id", "features", "label", "fold"), test.select("features", "label")
+    return train.select("event_id", "features", "label", "fold"), test.select("features", "label"), codes
 
 
 def _f1_evaluator() -> MulticlassClassificationEvaluator:
@@ -296,9 +324,9 @@ def cross_validate(estimator, grid: list, train: DataFrame, folds: int,
     return [x / folds for x in sums]
 
 
-def tree_grid_search(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Pick gini or entropy by stratified 5-fold CV on label-1 F1, refit, evaluate."""
-    train, test = _ordinal_training(spark, data_dir, folds)
+def search_tree(spark: SparkSession, data_dir: str, folds: int = 5):
+    """The refitted best tree, the dictionaries of its inputs and the report on the search."""
+    train, test, codes = _ordinal_training(spark, data_dir, folds)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -318,9 +346,15 @@ def tree_grid_search(spark: SparkSession, data_dir: str, folds: int = 5) -> Data
         rows.append((params[tree.impurity], float(means[i]), is_best,
                      m["accuracy"] if is_best else None, m["precision"] if is_best else None,
                      m["recall"] if is_best else None, m["f1"] if is_best else None))
-    return spark.createDataFrame(rows, "criterion string, mean_cv_f1 double, is_best boolean, "
-                                       "test_accuracy double, test_precision double, "
-                                       "test_recall double, test_f1 double")
+    report = spark.createDataFrame(rows, "criterion string, mean_cv_f1 double, is_best boolean, "
+                                         "test_accuracy double, test_precision double, "
+                                         "test_recall double, test_f1 double")
+    return best_model, codes, report
+
+
+def tree_grid_search(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Pick gini or entropy by stratified 5-fold CV on label-1 F1, refit, evaluate."""
+    return search_tree(spark, data_dir, folds)[2]
 
 
 def weighted_boosting_search(spark: SparkSession, data_dir: str, rounds: int = 786,
@@ -329,7 +363,7 @@ def weighted_boosting_search(spark: SparkSession, data_dir: str, rounds: int = 7
 
     Positives weigh negatives/positives of the training part; negatives weigh 1.
     """
-    train, test = _ordinal_training(spark, data_dir, folds)
+    train, test, _ = _ordinal_training(spark, data_dir, folds)
     counts = train.agg(F.count_if(F.col("label") == 1.0).alias("pos"),
                        F.count_if(F.col("label") == 0.0).alias("neg"),
                        F.count(F.lit(1)).alias("n")).first()

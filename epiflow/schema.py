@@ -72,6 +72,13 @@ TRAIN_ROW_SCHEMA = T.StructType([
     T.StructField("Is_Anomaly", T.IntegerType()),
 ])
 
+MESSAGE_LABEL_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("Is_Anomaly", T.IntegerType()),
+])
+
 LINE_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()),
     T.StructField("line_no", T.LongType()),

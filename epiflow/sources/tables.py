@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from epiflow.functions.timestamps import parse_event_time
 from epiflow.schema import (ENVELOPE_SCHEMA, GAZETTEER_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA,
-                            LINE_SCHEMA, PREDICTION_SCHEMA, TRAIN_ROW_SCHEMA)
+                            LINE_SCHEMA, MESSAGE_LABEL_SCHEMA, PREDICTION_SCHEMA, TRAIN_ROW_SCHEMA)
 
 DECLARED = {
     "event_history": HISTORY_SCHEMA,
     "health_messages": ENVELOPE_SCHEMA,
+    "message_labels": MESSAGE_LABEL_SCHEMA,
     "train_rows": TRAIN_ROW_SCHEMA,
     "archive_lines": LINE_SCHEMA,
     "event_log_lines": LINE_SCHEMA,

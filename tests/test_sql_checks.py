@@ -19,7 +19,7 @@ HISTORY = ["normalize_timestamps", "calendar_features", "month_labels", "event_h
 LOGS = [("positional_fields", "POSITIONAL_FIELDS_SQL"), ("event_type_counter", "EVENT_TYPE_COUNTER_SQL"),
         ("location_counter", "LOCATION_COUNTER_SQL"), ("log_word_count", "LOG_WORD_COUNT_SQL"),
         ("merge_partial_counts", "MERGE_PARTIAL_COUNTS_SQL")]
-MESSAGES = ["decode_messages", "unrouted_events", "append_training_rows"]
+MESSAGES = ["decode_messages", "unrouted_events", "append_training_rows", "training_stream_drift"]
 FEATURES = ["frequency_index", "feature_vectors", "ordinal_encode", "correlation_matrix"]
 
 CASES = ([(reports, n, n.upper() + "_SQL") for n in REPORTS]
