@@ -6,9 +6,10 @@ minwise token of the set, and documents stay together as long as these
 tokens agree. A node branches until few enough documents are left to compare
 all of them; very similar documents never part, so nodes that are still large
 at the deepest level are cut into blocks, by another hash in every tree.
-Nodes pass on links for a few spanning forests rather than all their pairs.
-Each link is then confirmed on the full sets, and linked documents form
-components. Documents with equal sets stand behind the first of them from the
+Nodes first pass on likely links for a few spanning forests rather than all
+their pairs. These are confirmed on the full sets, and linked documents form
+components. Where a node had more likely links, its members that are still in
+different components are then compared by their full sets. Documents with equal sets stand behind the first of them from the
 start, so a text copied a million times takes part once.
 """
 
@@ -107,77 +108,152 @@ def spanning_links(u: np.ndarray, v: np.ndarray, weight: np.ndarray, n: int, for
     return np.concatenate(taken) if taken else np.empty(0, np.int64)
 
 
-def _compare_nodes(least: float):
-    """Compare all members of each node; needs the rows of a node side by side."""
-
-    def links(nodes: np.ndarray, ids: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
-        near, near_by, alike = [], [], []
-        at = np.arange(len(nodes) - 1)
-        for step in range(1, len(nodes)):  # members one place apart, then two, until no node is that large
-            at = at[at + step < len(nodes)]
-            at = at[nodes[at] == nodes[at + step]]
-            if not len(at):
-                break
-            for part in np.array_split(at, len(at) // 100_000 + 1):
-                same = (sketches[part] == sketches[part + step]).mean(axis=1)
-                close = same * (256 / 255) - 1 / 255 >= least
-                near.append(part[close])
-                near_by.append(part[close] + step)
-                alike.append(same[close])
-        if not near:
-            return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, ["a", "b"])
-        u, v = np.concatenate(near), np.concatenate(near_by)
-        kept = spanning_links(u, v, np.concatenate(alike), len(nodes), FORESTS)
-        a, b = ids[u[kept]], ids[v[kept]]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by node, as tables that cut no node."""
+    rest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch])
+        if rest is not None:
+            table = pa.concat_tables([rest, table])
+        nodes = table.column("node").to_numpy()
+        cut = int(np.searchsorted(nodes, nodes[-1]))  # the last node may go on in the next batch
+        rest = table.slice(cut)
+        if cut:
+            yield table.slice(0, cut)
+    if rest is not None:
+        yield rest
+
+
+def _close_pairs(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of one node and different components whose sketches agree enough, and how far they agree."""
+    nodes, components = table.column("node").to_numpy(), table.column("component").to_numpy()
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, TOKENS)
+    near, near_by, alike = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+    at = np.arange(len(nodes) - 1)
+    for step in range(1, len(nodes)):  # members one place apart, then two, until no node is that large
+        at = at[at + step < len(nodes)]
+        at = at[nodes[at] == nodes[at + step]]
+        if not len(at):
+            break
+        apart = at[components[at] != components[at + step]]
+        for part in np.array_split(apart, len(apart) // 100_000 + 1):
+            same = (sketches[part] == sketches[part + step]).mean(axis=1)
+            close = same * (256 / 255) - 1 / 255 >= least
+            near.append(part[close])
+            near_by.append(part[close] + step)
+            alike.append(same[close])
+    return np.concatenate(near), np.concatenate(near_by), np.concatenate(alike)
+
+
+def _likely_links(least: float):
+    """Forests of likely links, with the node where it has more of them than these."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            part = [batch.column(0).to_numpy(), batch.column(1).to_numpy(),
-                    np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, TOKENS)]
-            if rest is not None:
-                part = [np.concatenate(x) for x in zip(rest, part)]
-            cut = np.searchsorted(part[0], part[0][-1])  # the last node may go on in the next batch
-            rest = [x[cut:] for x in part]
-            if cut:
-                yield links(*[x[:cut] for x in part])
-        if rest is not None:
-            yield links(*rest)
+        for table in _whole_nodes(batches):
+            u, v, alike = _close_pairs(table, least)
+            nodes, ids = table.column("node").to_numpy(), table.column("id").to_numpy()
+            kept = spanning_links(u, v, alike, len(nodes), FORESTS)
+            a, b, node = ids[u[kept]], ids[v[kept]], nodes[u[kept]]
+            done = ~np.isin(node, nodes[np.delete(u, kept)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)),
+                                              pa.array(node, mask=done)], ["a", "b", "node"])
+
+    return compare
+
+
+def _still_apart(least: float):
+    """Members with a likely link to another component."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_nodes(batches):
+            u, v, _ = _close_pairs(table, least)
+            yield from table.select(["node", "id", "component"]).take(np.union1d(u, v)).to_batches()
 
     return compare
 
 
-def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
-    """Links between sets whose estimated similarity may reach ``threshold``.
+def _true_links(threshold: float):
+    """Links between components by the full sets of a node's members, as few as join all they can."""
+    millionths = round(threshold * 1_000_000)
+
+    def links(ids: np.ndarray, components: np.ndarray, sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        n, sizes = len(ids), sets.value_lengths().to_numpy()
+        _, column, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = times[column] > 1
+        row, column = np.repeat(np.arange(n), sizes)[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((n, n))
+        for first in range(0, int((times > 1).sum()), 4096):
+            start, end = np.searchsorted(column, (first, first + 4096))
+            holds = np.zeros((n, 4096), np.float32)
+            holds[row[start:end], column[start:end] - first] = 1
+            common += holds @ holds.T
+        _, label = np.unique(components, return_inverse=True)
+        linked = common * 1_000_000 >= millionths * (sizes[:, None] + sizes - common)
+        u, v = np.nonzero(np.triu(linked & (label[:, None] != label), 1))
+        kept = spanning_links(label[u], label[v], common[u, v], n, 1)
+        return ids[u[kept]], ids[v[kept]]
 
-    ``sets``: id, path and sketch, one row for each distinct set.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_nodes(batches):
+            nodes, ids, components = (table.column(c).to_numpy() for c in ("node", "id", "component"))
+            sets = table.column("shingles").combine_chunks()
+            edges = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1], True])
+            for start, end in zip(edges[:-1], edges[1:]):
+                a, b = links(ids[start:end], components[start:end], sets.slice(start, end - start))
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return compare
+
+
+def node_members(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(node, id) of all nodes, and (node, id, size) of those too large to compare, which come in blocks there.
+
+    ``sets``: id and path, one row for each distinct set.
     """
     walking = sets.where("path IS NOT NULL").select("id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
         lambda t: F.transform(F.sequence(F.lit(0), F.lit(DEPTH - 1)), lambda d: F.get("path", d * TREES + t))
     )).alias("tree", "nodes"))
-    settled = []
+    settled, crowded = [], None
     for level in range(DEPTH):
         placed = walking.withColumn("node", F.get("nodes", F.lit(level)))
         sizes = placed.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         met = placed.join(sizes, "node").checkpoint()
         settled.append(met.where(F.col("size") <= NODE_SIZE).select("node", "id"))
-        walking = met.where(F.col("size") > NODE_SIZE).select("id", "tree", "nodes", "size")
+        walking = met.where(F.col("size") > NODE_SIZE)
         if walking.isEmpty():
             break
-        walking = walking if level == DEPTH - 1 else walking.drop("size")
-    else:
-        blocks = F.pmod(F.xxhash64("id", "tree"), F.ceil(F.col("size") / NODE_SIZE))
-        settled.append(walking.select(F.xxhash64(F.element_at("nodes", -1), blocks).alias("node"), "id"))
+        crowded = walking.select("node", "id", "size") if level == DEPTH - 1 else None
+        walking = walking.select("id", "tree", "nodes")
+    if crowded is not None:
+        settled.append(in_blocks(crowded, 0))
     members = settled[0]
     for more in settled[1:]:
         members = members.unionByName(more)
-    return (members.join(sets.select("id", "sketch"), "id").select("node", "id", "sketch")
-            .repartition("node").sortWithinPartitions("node", "id")
-            .mapInArrow(_compare_nodes(threshold - MARGIN), "a bigint, b bigint").distinct())
+    return members, crowded
+
+
+def in_blocks(crowded: DataFrame, turn: int) -> DataFrame:
+    """Large nodes cut into blocks, others in every turn."""
+    block = F.pmod(F.xxhash64("id", "node", F.lit(turn)), F.ceil(F.col("size") / NODE_SIZE))
+    return crowded.select(F.xxhash64("node", block, F.lit(turn)).alias("node"), "id")
+
+
+def _side_by_side(members: DataFrame) -> DataFrame:
+    return members.repartition("node").sortWithinPartitions("node", "id")
+
+
+def labelled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``members`` of nodes that hold more than one component, with their component."""
+    known = (members.join(components, "id", "left")
+             .withColumn("component", F.coalesce("component", "id")).checkpoint())
+    split = (known.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("node").checkpoint())
+    return known.join(broadcast_if_small(split), "node", "left_semi")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -194,11 +270,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         _sketches, "id bigint, n_shingles bigint, set_id binary, path array<bigint>, sketch binary").checkpoint()
     heads = sketched.groupBy("set_id").agg(F.min("id").alias("head")).checkpoint()
     first = sketched.join(heads.select(F.col("head").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    links = candidate_links(first, threshold).checkpoint()
+    sketches, least = first.select("id", "sketch"), threshold - MARGIN
 
-    linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    sets = (docs.join(broadcast_if_small(linked), "id").dropDuplicates(["id"])
-            .mapInArrow(_shingle_rows, "id bigint, shingles array<bigint>").checkpoint())
+    def sets_of(ids: DataFrame) -> DataFrame:
+        return (docs.join(broadcast_if_small(ids), "id").dropDuplicates(["id"])
+                .mapInArrow(_shingle_rows, "id bigint, shingles array<bigint>"))
+
+    members, crowded = node_members(first)
+    likely = (_side_by_side(members.join(sketches, "id").select("node", "id", F.col("id").alias("component"), "sketch"))
+              .mapInArrow(_likely_links(least), "a bigint, b bigint, node bigint").checkpoint())
+    links = likely.select("a", "b").distinct().checkpoint()
+    sets = sets_of(links.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()).checkpoint()
     common = F.size(F.array_intersect("a_set", "b_set"))
     confirmed = (links.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
                  .withColumn("common", common)
@@ -206,6 +288,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                         * (F.size("a_set") + F.size("b_set") - F.col("common")))
                  .select("a", "b"))
     components = connected_components(confirmed)
+
+    def joined(apart: DataFrame) -> DataFrame:
+        """The components after all links inside the nodes of ``apart`` (node, id, component)."""
+        open_ = (_side_by_side(apart.join(sketches, "id").select("node", "id", "component", "sketch"))
+                 .mapInArrow(_still_apart(least), "node bigint, id bigint, component bigint").checkpoint())
+        if open_.isEmpty():
+            return components
+        more = (_side_by_side(open_.join(sets_of(open_.select("id").distinct().checkpoint()), "id"))
+                .select("node", "id", "component", "shingles")
+                .mapInArrow(_true_links(threshold), "a bigint, b bigint").checkpoint())
+        return components if more.isEmpty() else connected_components(more.union(components.select("id", "component")))
+
+    unfinished = likely.where("node IS NOT NULL").select("node").distinct().checkpoint()
+    if not unfinished.isEmpty():
+        components = joined(labelled(members.join(broadcast_if_small(unfinished), "node", "left_semi"), components))
     classes = heads.join(components.withColumnRenamed("id", "head"), "head", "left").select(
         "set_id", F.coalesce("component", "head").alias("component"))
     return sketched.select("id", "n_shingles", "set_id").join(classes, "set_id").drop("set_id")

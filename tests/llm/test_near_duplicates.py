@@ -1,5 +1,7 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+import numpy as np
 
 from epiflow.llm.components import connected_components
 from epiflow.llm.near_duplicates import document_duplicates, drop_near_duplicates, near_duplicates
@@ -59,6 +61,38 @@ def test_a_large_group_of_near_copies_is_one_component(frame):
     assert {r.component for r in got} == {0}
 
 
+def family(rng, first, n, words, most):
+    """Made up: copies of one text, each with up to ``most`` words changed."""
+    base = [f"w{rng.randrange(10**6)}" for _ in range(words)]
+    texts = {}
+    for i in range(first, first + n):
+        copy = list(base)
+        for at in rng.sample(range(words), rng.randrange(most + 1)):
+            copy[at] = f"x{rng.randrange(10**9)}"
+        texts[i] = " ".join(copy)
+    return texts
+
+
+def compare_all(texts, percent):
+    """Components over all pairs of a family, by one matrix product."""
+    sets = [shingles(t) for t in texts.values()]
+    times = Counter(s for found in sets for s in found)
+    place = {s: k for k, s in enumerate(s for s, n in times.items() if n > 1)}
+    holds = np.zeros((len(sets), len(place)), np.float32)
+    for i, found in enumerate(sets):
+        holds[i, [place[s] for s in found if s in place]] = 1
+    common, sizes = holds @ holds.T, np.array([len(s) for s in sets])
+    ids = list(texts)
+    near = np.argwhere(np.triu(100 * common >= percent * (sizes[:, None] + sizes - common), 1))
+    return smallest_reached([(ids[a], ids[b]) for a, b in near], ids)
+
+
+def test_similarities_just_below_the_threshold_hide_no_link(frame):
+    texts = family(random.Random(11), 0, 400, 200, 8)
+    got = near_duplicates(frame(list(texts.items()), "id bigint, text string"), 0.85).collect()
+    assert {r.id: r.component for r in got} == compare_all(texts, 85)
+
+
 def test_odd_texts(frame):
     rows = [(5, "A b"), (2, "a\tB"), (3, None), (4, ""), (9, "a b c"), (7, "x " * 300_000), (8, "X " * 300_001), (8, "X " * 300_001)]
     got = sorted(tuple(r) for r in near_duplicates(frame(rows, "id bigint, text string"), 0.8)
