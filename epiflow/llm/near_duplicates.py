@@ -9,7 +9,9 @@ at the deepest level are cut into blocks, by another hash in every tree.
 Nodes first pass on likely links for a few spanning forests rather than all
 their pairs. These are confirmed on the full sets, and linked documents form
 components. Where a node had more likely links, its members that are still in
-different components are then compared by their full sets. Documents with equal sets stand behind the first of them from the
+different components are then compared by their full sets. Large nodes get new
+blocks as long as these join components; then all members outside of a node's
+largest component are compared with every other one. Documents with equal sets stand behind the first of them from the
 start, so a text copied a million times takes part once.
 """
 
@@ -243,6 +245,27 @@ def in_blocks(crowded: DataFrame, turn: int) -> DataFrame:
     return crowded.select(F.xxhash64("node", block, F.lit(turn)).alias("node"), "id")
 
 
+def against_all(apart: DataFrame) -> DataFrame:
+    """Blocks in which every two members of a large node meet, unless both are in its largest component.
+
+    ``apart``: node, id, size and component. The rows grow with the members
+    outside of the largest component times the size of the node.
+    """
+    counts = apart.groupBy("node", "component").agg(F.count("*").alias("n"))
+    nodes = counts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"))
+    half = NODE_SIZE // 2
+    placed = (apart.join(F.broadcast(nodes), "node")
+              .withColumn("outside", F.col("component") != F.col("largest.component"))
+              .withColumn("rows", F.ceil((F.col("all") - F.col("largest.n")) / half))
+              .withColumn("columns", F.ceil(F.col("all") / half))
+              .withColumn("row", F.pmod(F.xxhash64("id", F.lit("row")), "rows"))
+              .withColumn("column", F.pmod(F.xxhash64("id", F.lit("column")), "columns")))
+    met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda r: F.xxhash64("node", r, "column"))
+    meets = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda c: F.xxhash64("node", "row", c))
+    return placed.select("id", "component", F.explode(F.array_distinct(
+        F.when(F.col("outside"), F.concat(met, meets)).otherwise(met))).alias("node"))
+
+
 def _side_by_side(members: DataFrame) -> DataFrame:
     return members.repartition("node").sortWithinPartitions("node", "id")
 
@@ -303,6 +326,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     unfinished = likely.where("node IS NOT NULL").select("node").distinct().checkpoint()
     if not unfinished.isEmpty():
         components = joined(labelled(members.join(broadcast_if_small(unfinished), "node", "left_semi"), components))
+    if crowded is not None:
+        turn, last = 1, None
+        while components is not last and not (apart := labelled(crowded, components)).isEmpty():
+            last = components
+            components = joined(labelled(in_blocks(apart, turn), components))
+            turn += 1
+        if not apart.isEmpty():  # new blocks join no more by chance, so what is left meets all others
+            components = joined(against_all(apart))
     classes = heads.join(components.withColumnRenamed("id", "head"), "head", "left").select(
         "set_id", F.coalesce("component", "head").alias("component"))
     return sketched.select("id", "n_shingles", "set_id").join(classes, "set_id").drop("set_id")

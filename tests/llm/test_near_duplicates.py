@@ -93,6 +93,12 @@ def test_similarities_just_below_the_threshold_hide_no_link(frame):
     assert {r.id: r.component for r in got} == compare_all(texts, 85)
 
 
+def test_a_family_of_thousands_matches_all_pairs(frame):
+    texts = family(random.Random(12), 0, 4000, 200, 8)
+    got = near_duplicates(frame(list(texts.items()), "id bigint, text string"), 0.85).collect()
+    assert {r.id: r.component for r in got} == compare_all(texts, 85)
+
+
 def test_odd_texts(frame):
     rows = [(5, "A b"), (2, "a\tB"), (3, None), (4, ""), (9, "a b c"), (7, "x " * 300_000), (8, "X " * 300_001), (8, "X " * 300_001)]
     got = sorted(tuple(r) for r in near_duplicates(frame(rows, "id bigint, text string"), 0.8)
