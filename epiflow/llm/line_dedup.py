@@ -1,12 +1,13 @@
 """Removal of runs of lines that an earlier place already holds.
 
-Lines are hashed, and winnowing keeps the smallest hash of every window of
-neighbouring lines as a fingerprint, so any two places that share a run as
-long as a window share a fingerprint. Each fingerprint is joined to the
-first place that has it; from there the match is extended line by line both
-ways, and the later copy of each long enough run is deleted. Only the first
-place is joined, so a line that a third of all documents share costs one row
-for each of them. The first occurrence of a line is never deleted.
+Each line starts a fingerprint: the hash of the shortest run from there on
+that is long enough to be cut. So wherever a long enough run repeats, its
+fingerprints were seen before, and the first place that has one holds a whole
+run that can be cut. Each fingerprint is joined to that place; from there the
+match is extended line by line both ways, and the later copy is deleted. Only
+the first place is joined, so a passage that a third of all documents share
+costs few rows for each of them. The first occurrence of a line is never
+deleted.
 """
 
 from __future__ import annotations
@@ -18,9 +19,6 @@ from epiflow.sources.tables import read_table
 
 # Text that was re-wrapped keeps its sentences, so a line also ends after one.
 LINE_ENDS = r"(?<=\n)|(?<=[.!?。！？])(?=[^\S\n]+\S)"
-# Shorter lines recur by chance. They are compared, but mark no place.
-ANCHOR_WORDS = 4
-WINDOW = 2
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
@@ -31,19 +29,17 @@ def line_hashes(docs: DataFrame) -> DataFrame:
                     F.transform("lines", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("sizes")))
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """(id, at, hash): per window of ``WINDOW`` neighbouring anchor lines, the smallest hash."""
-    smallest = " OR ".join(
-        # x is the smallest of the window that starts k lines before it
-        "(" + " AND ".join(f"x.hash <= coalesce(get(_anchors, i + {j - k}).hash, x.hash)"
-                           for j in range(WINDOW) if j != k) + ")"
-        for k in range(WINDOW))
+def fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
+    """(id, at, hash): for each line with words, the shortest run of ``min_words`` words that starts there."""
+    # Every line has a word, so ``min_words`` lines are always enough.
+    run = (f"aggregate(slice(_worded, i + 1, {min_words}), struct(0 AS words, 0L AS hash), (run, y) -> "
+           f"IF(run.words >= {min_words}, run, struct(run.words + y.size AS words, "
+           "xxhash64(run.hash, y.hash, y.at - x.at) AS hash)))")
     return (lines
-            .withColumn("_anchors", F.expr(
-                "filter(transform(hashes, (h, i) -> struct(h AS hash, i AS at, get(sizes, i) AS size)), "
-                f"x -> x.size >= {ANCHOR_WORDS})"))
-            .select("id", F.explode_outer(F.expr(f"filter(_anchors, (x, i) -> {smallest})")).alias("f"))
-            .where("f IS NOT NULL").select("id", "f.at", "f.hash"))
+            .withColumn("_worded", F.expr(
+                "filter(transform(hashes, (h, i) -> struct(h AS hash, i AS at, get(sizes, i) AS size)), x -> x.size > 0)"))
+            .select("id", F.explode_outer(F.expr(f"transform(_worded, (x, i) -> struct(x.at AS at, {run} AS run))")).alias("f"))
+            .where(F.col("f.run.words") >= min_words).select("id", "f.at", "f.run.hash"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 25) -> DataFrame:
@@ -55,7 +51,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 25) -> DataFrame:
     runs; an empty table gives none.
     """
     lines = line_hashes(docs.select("id", "text")).checkpoint()
-    marks = fingerprints(lines)
+    marks = fingerprints(lines, min_words)
     first = (marks.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("hash", "first"))
     shifts = (marks.join(first, "hash")

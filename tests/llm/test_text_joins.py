@@ -29,6 +29,14 @@ def test_later_copies_of_a_passage_are_cut(frame):
     assert drop_repeated_runs(frame([])).count() == 0
 
 
+def test_a_passage_is_cut_though_its_lines_occur_earlier_alone(frame):
+    shared = prose(0, 6)
+    alone = [(i, "\n".join([*prose(10 + i, 2), line, *prose(20 + i, 2)])) for i, line in enumerate(shared)]
+    rows = [*alone, (8, "\n".join(prose(31, 3) + shared)), (9, "\n".join(shared + prose(32, 3)))]
+    got = {r.doc_id: r.text for r in drop_repeated_runs(frame(rows)).collect()}
+    assert got == {**dict(rows), 9: "\n".join(prose(32, 3))}
+
+
 def test_questions_are_found_with_other_values(frame):
     item = "Yesterday the farmer Anna sold 12 eggs and 5 kg of flour to Bert because Anna had 30 eggs left over"
     other = item.replace("Anna", "Carla").replace("12", "40").replace("Bert", "Dora")
