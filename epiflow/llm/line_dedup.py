@@ -1,7 +1,7 @@
 """Removal of runs of lines that an earlier place already holds.
 
-Each line starts a fingerprint: the hash of the shortest run from there on
-that is long enough to be cut. So wherever a long enough run repeats, its
+Each line starts and ends a fingerprint: the hash of the shortest run from
+there on, or back from there, that is long enough to be cut. So wherever a long enough run repeats, its
 fingerprints were seen before, and the first place that has one holds a whole
 run that can be cut. Each fingerprint is joined to that place; from there the
 match is extended line by line both ways, and the later copy is deleted. Only
@@ -30,16 +30,26 @@ def line_hashes(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
-    """(id, at, hash): for each line with words, the shortest run of ``min_words`` words that starts there."""
+    """(id, at, hash): for each line with words, the shortest runs of ``min_words`` words that start or end there.
+
+    A run that ends at a line is left out if it also is the shortest from its start.
+    """
+    def runs(part: str, salt: int) -> str:
+        return (f"transform(_worded, (x, i) -> struct(x.at AS at, aggregate({part}, "
+                f"struct(0 AS words, {salt}L AS hash), (run, y) -> IF(run.words >= {min_words}, run, "
+                "struct(run.words + y.size AS words, xxhash64(run.hash, y.hash, y.at - x.at) AS hash))) AS run))")
+
     # Every line has a word, so ``min_words`` lines are always enough.
-    run = (f"aggregate(slice(_worded, i + 1, {min_words}), struct(0 AS words, 0L AS hash), (run, y) -> "
-           f"IF(run.words >= {min_words}, run, struct(run.words + y.size AS words, "
-           "xxhash64(run.hash, y.hash, y.at - x.at) AS hash)))")
+    onward = runs(f"slice(_worded, i + 1, {min_words})", 0)
+    back = runs(f"reverse(slice(_worded, greatest(i + 2 - {min_words}, 1), least(i + 1, {min_words})))", 1)
     return (lines
             .withColumn("_worded", F.expr(
                 "filter(transform(hashes, (h, i) -> struct(h AS hash, i AS at, get(sizes, i) AS size)), x -> x.size > 0)"))
-            .select("id", F.explode_outer(F.expr(f"transform(_worded, (x, i) -> struct(x.at AS at, {run} AS run))")).alias("f"))
-            .where(F.col("f.run.words") >= min_words).select("id", "f.at", "f.run.hash"))
+            .select("id", F.explode_outer(F.expr(
+                f"concat(filter({onward}, x -> x.run.words >= {min_words}), "
+                f"filter(zip_with({back}, _worded, (x, y) -> IF(x.run.words - y.size >= {min_words}, x, NULL)), "
+                "x -> x IS NOT NULL))")).alias("f"))
+            .where("f IS NOT NULL").select("id", "f.at", "f.run.hash"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 25) -> DataFrame:

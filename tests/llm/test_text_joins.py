@@ -37,6 +37,19 @@ def test_a_passage_is_cut_though_its_lines_occur_earlier_alone(frame):
     assert got == {**dict(rows), 9: "\n".join(prose(32, 3))}
 
 
+def test_single_long_lines_are_cut_with_the_short_ones_behind_them(frame):
+    rows = []
+    for i in range(12):
+        long, tail = " ".join(prose(i, 4)).replace(".", ""), prose(50 + i, 1)[0]
+        # The long line comes first alone, then twice with the same short line behind it.
+        rows += [(10 * i + k, "\n".join([prose(1000 + 10 * i + k, 1)[0], long, *[tail] * (k > 0), prose(2000 + 10 * i + k, 1)[0]]))
+                 for k in range(3)]
+    got = {r.doc_id: r.text.split("\n") for r in drop_repeated_runs(frame(rows)).collect()}
+    for i, text in rows:
+        lines = text.split("\n")
+        assert got[i] == [lines, [lines[0], *lines[2:]], [lines[0], lines[-1]]][i % 10]
+
+
 def test_questions_are_found_with_other_values(frame):
     item = "Yesterday the farmer Anna sold 12 eggs and 5 kg of flour to Bert because Anna had 30 eggs left over"
     other = item.replace("Anna", "Carla").replace("12", "40").replace("Bert", "Dora")
