@@ -1,9 +1,11 @@
 """Benchmark decontamination by template.
 
 Numbers, names and units become typed placeholders, so a question that was
-asked again with other values keeps its template. Windows of template words
-are joined by hash; each document and item that meet are then compared word
-by word, and the values behind the placeholders must be swapped consistently.
+asked again with other values keeps its template. Windows of template words,
+and of the lower-case words themselves, are joined by hash; each document and
+item that meet are then compared word by word, and the values behind the
+placeholders must be swapped consistently. The plain words find copies in
+capitals, where every word looks like a name, and items full of numbers.
 """
 
 from __future__ import annotations
@@ -20,14 +22,14 @@ UNITS = ("mm cm m km in ft mi mg g kg lb oz ml l s min h ms kb mb gb "
          "second seconds minute minutes hour hours day days week weeks month months year years "
          "dollar dollars euro euros cent cents percent degree degrees").split()
 
-WINDOW = 8   # template words that are joined
-STRIDE = 4   # documents give a window at every fourth word, so runs of 11 words always meet
-MIN_LITERAL = 5  # words of a window that are not placeholders
+WINDOW = 8   # words that are joined
+STRIDE = 4   # documents give a window at every fourth word, so runs of 11 words always meet; at more if items are shorter
+MIN_LITERAL = 5  # words of a template window that are not placeholders
 
 
-def raw_words(text: Column) -> Column:
-    """Words by white space; as many as :func:`template_words` gives."""
-    return F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " ")), " ")
+def plain_words(text: Column) -> Column:
+    """Lower-case words by white space; as many as :func:`template_words` gives."""
+    return F.split(F.lower(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))), " ")
 
 
 def template_words(text: Column) -> Column:
@@ -47,25 +49,32 @@ def shared_templates(docs: DataFrame, items: DataFrame, min_words: int = 13, min
     """Documents that hold a benchmark item, word for word or with other values.
 
     ``docs``: doc_id and text; ``items``: item_id and text. A document holds an
-    item if ``min_words`` template words in place agree (or ``min_share`` of a
-    shorter item) and the placeholders' values map one to one. Returns doc_id,
+    item if ``min_words`` words in place agree, as they are or by template (or
+    ``min_share`` of a shorter item), and the placeholders' values map one to
+    one. Case doesn't matter. Returns doc_id,
     item_id, at (the item's first word in the document), n_words, n_slots and
     n_changed (placeholders, and those with another value). Null texts and
     items under eight words match nothing. An item repeated under several ids
     is reported for each.
     """
     templates = items.where("text IS NOT NULL").select(
-        "item_id", raw_words(F.col("text")).alias("item_raw"), template_words(F.col("text")).alias("item"))
-    asked = (templates
-             .select("item_id", "item", F.posexplode("item").alias("item_at", "_"))
+        "item_id", plain_words(F.col("text")).alias("item_raw"), template_words(F.col("text")).alias("item"))
+    whole = templates.withColumn("_n", F.size("item")).where(F.col("_n") >= WINDOW)
+    shortest = whole.agg(F.min("_n")).first()[0] or WINDOW
+    stride = min(STRIDE, shortest - WINDOW + 1)
+    asked = (whole
+             .select("item_id", "item", "item_raw", F.explode(F.sequence(F.lit(0), F.col("_n") - WINDOW)).alias("item_at"))
              .withColumn("_window", F.slice("item", F.col("item_at") + 1, WINDOW))
-             .where((F.size("_window") == WINDOW)
-                    & (F.size(F.filter("_window", lambda x: ~x.rlike("<(number|unit|name)>"))) >= MIN_LITERAL))
-             .select("item_id", "item_at", F.xxhash64("_window").alias("hash")))
-    windows = (docs.select("doc_id", template_words(F.col("text")).alias("_words"))
+             .withColumn("_plain", F.slice("item_raw", F.col("item_at") + 1, WINDOW))
+             .withColumn("_literal", F.size(F.filter("_window", lambda x: ~x.rlike("<(number|unit|name)>"))))
+             .select("item_id", "item_at", F.explode(F.array_distinct(F.array(
+                 F.xxhash64("_plain"), F.when(F.col("_literal") >= MIN_LITERAL, F.xxhash64("_window"))))).alias("hash"))
+             .where("hash IS NOT NULL"))
+    windows = (docs.select("doc_id", template_words(F.col("text")).alias("_words"), plain_words(F.col("text")).alias("_plain"))
                .withColumn("_marks", F.expr(
-                   f"transform(sequence(0, greatest(size(_words) - {WINDOW}, 0), {STRIDE}), "
-                   f"i -> struct(i AS at, xxhash64(slice(_words, i + 1, {WINDOW})) AS hash))"))
+                   f"flatten(transform(sequence(0, greatest(size(_words) - {WINDOW}, 0), {stride}), i -> transform("
+                   f"array_distinct(array(xxhash64(slice(_words, i + 1, {WINDOW})), xxhash64(slice(_plain, i + 1, {WINDOW})))), "
+                   "h -> struct(i AS at, h AS hash))))"))
                .select("doc_id", F.explode_outer("_marks").alias("mark"))  # the other explode splits texts twice
                .select("doc_id", "mark.at", "mark.hash"))
     met = (windows.join(broadcast_if_small(asked), "hash")
@@ -73,19 +82,20 @@ def shared_templates(docs: DataFrame, items: DataFrame, min_words: int = 13, min
 
     # The words of both that face each other; an item may start before the document does.
     together = (docs.select("doc_id", "text").join(broadcast_if_small(met), "doc_id")
-                .withColumn("_raw", raw_words(F.col("text"))).withColumn("_words", template_words(F.col("text")))
+                .withColumn("_raw", plain_words(F.col("text"))).withColumn("_words", template_words(F.col("text")))
                 .drop("text").join(broadcast_if_small(templates, 20_000), "item_id")
                 .withColumn("word", F.expr("slice(item, greatest(-at, 0) + 1, size(item))"))
                 .withColumn("asked", F.expr("slice(item_raw, greatest(-at, 0) + 1, size(item))"))
                 .withColumn("same", F.expr("slice(_words, greatest(at, 0) + 1, size(item) + least(at, 0))"))
                 .withColumn("found", F.expr("slice(_raw, greatest(at, 0) + 1, size(item) + least(at, 0))"))
                 .withColumn("_faced", F.arrays_zip("word", "same", "asked", "found"))
-                .withColumn("_same", F.filter("_faced", lambda x: x["word"] == x["same"]))
+                .withColumn("_same", F.filter(
+                    "_faced", lambda x: (x["word"] == x["same"]) | (x["asked"] == x["found"])))
                 .withColumn("_slots", F.expr("filter(_same, x -> x.word rlike '<(number|unit|name)>')"))
                 .withColumn("n_words", F.size("_same"))
                 .withColumn("n_slots", F.size("_slots"))
-                .withColumn("n_changed", F.expr("size(filter(_slots, x -> lower(x.asked) <> lower(x.found)))")))
-    pairs = F.size(F.array_distinct("_slots"))
+                .withColumn("n_changed", F.expr("size(filter(_slots, x -> x.asked <> x.found))")))
+    pairs = F.size(F.array_distinct(F.transform("_slots", lambda x: F.struct(x["asked"], x["found"]))))
     one_to_one = ((pairs == F.size(F.array_distinct("_slots.asked")))
                   & (pairs == F.size(F.array_distinct("_slots.found"))))
     enough = F.col("n_words") >= F.least(F.lit(min_words), F.ceil(min_share * F.size("item")))

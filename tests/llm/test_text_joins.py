@@ -63,6 +63,17 @@ def test_questions_are_found_with_other_values(frame):
     assert shared_templates(frame([]), items).count() == 0
 
 
+def test_items_are_found_word_for_word(frame):
+    # Made up: a copy in capitals, an item full of numbers and names, and a short one at every position.
+    texts = ["Which of these small animals sleeps through the whole winter in a hole under the ground",
+             "Add 12 and 15 and 18 then 21 to 24 or Anna 27 Bert 30 Carla 33 Dora 36",
+             "why does the moon look larger near the horizon"]
+    rows = [(1, "FIRST WORDS. " + texts[0].upper()), (2, "So. " + texts[1]), *[(10 + k, "so " * k + texts[2]) for k in range(4)]]
+    items = frame(list(enumerate(texts)), "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in shared_templates(frame(rows), items).collect()}
+    assert got == {(1, 0), (2, 1), (10, 2), (11, 2), (12, 2), (13, 2)}
+
+
 def test_url_rules_and_trees(frame):
     rng = random.Random(1)
     # Made up: unwanted URLs are long and full of digits.
