@@ -43,6 +43,7 @@ def record_hashes(records: DataFrame) -> DataFrame:
 def range_hashes(leaves: DataFrame) -> list[DataFrame]:
     """(archive, at, hash) per level, from the lowest offset ranges to the archives' roots.
 
+    Places are hashed with what lies there, so a record that only moved shows.
     A range takes in at most a record for each of its bytes or ``FANOUT``
     ranges, whatever the size of the archive; the root takes one range for
     every 4 GiB.
@@ -52,9 +53,8 @@ def range_hashes(leaves: DataFrame) -> list[DataFrame]:
     place = "offset"
     for _ in range(LEVELS + 1):
         above = (below.groupBy("archive", at.alias("at"))
-                 .agg(F.sha2(F.array_join(F.array_sort(F.collect_list(F.struct(
-                     F.col(place).cast("string").alias("place"), "hash"))).cast("array<struct<place:string,hash:string>>")
-                     ["hash"], ""), 256).alias("hash")))
+                 .agg(F.sha2(F.array_join(F.array_sort(F.collect_list(
+                     F.concat_ws(" ", F.col(place).cast("string"), "hash"))), "\n"), 256).alias("hash")))
         levels.append(above)
         below, place = above, "at"
         at = F.floor(F.col("at") / FANOUT) if len(levels) < LEVELS else F.lit(0).cast("long")

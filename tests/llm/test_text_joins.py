@@ -130,3 +130,11 @@ def test_damage_is_located(frame):
             .union(frame([(7, 0, bytearray(b"new"))], "archive bigint, offset bigint, record binary")))
     got = {(r.archive, r.offset): r.damage for r in audit_copies(master, copy).collect()}
     assert got == {changed: "changed", lost: "missing", (7, 0): "added"}
+
+
+def test_a_moved_record_is_damage(frame):
+    schema = "archive bigint, offset bigint, record binary"
+    rows = [(1, 100 * i, bytearray(b"r%d" % i)) for i in range(5)]
+    moved = [*rows[:3], (1, 307, rows[3][2]), rows[4]]
+    got = {(r.offset, r.damage) for r in audit_copies(frame(rows, schema), frame(moved, schema)).collect()}
+    assert got == {(300, "missing"), (307, "added")}
