@@ -32,12 +32,13 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\" + _REST, "$1")
 
 
-def reply_paths(messages: DataFrame, max_rounds: int = 20) -> DataFrame:
+def reply_paths(messages: DataFrame) -> DataFrame:
     """Rows (leaf, id, height): each leaf with every message up to its root.
 
     ``messages`` has ``id`` (unique) and ``parent_id``; a parent that is null
     or missing makes the message a root. Round k adds the ancestors 2**k to
     2**(k+1) - 1 steps up, so a path of a million messages takes 20 rounds.
+    Paths that go on for more steps than there are answers run in a ring.
     Messages that answer each other in a ring have no root and no path.
     """
     ids = messages.select(F.col("id").alias("up"))
@@ -46,7 +47,7 @@ def reply_paths(messages: DataFrame, max_rounds: int = 20) -> DataFrame:
     answered = jump.select(F.col("up").alias("id"))
     leaves = messages.select("id").join(answered, "id", "left_anti")
     paths = leaves.select(F.col("id").alias("leaf"), "id", F.lit(0).alias("height"))
-    for k in range(max_rounds):
+    for k in range(jump.count().bit_length()):
         if jump.isEmpty():
             return paths
         further = paths.join(jump, "id").select("leaf", F.col("up").alias("id"),
