@@ -34,7 +34,10 @@ class WordHasher:
         self.up, self.down = _powers(_BASE, 4096), _powers(_INVERSE, 4096)
 
     def __call__(self, text: str) -> np.ndarray:
-        raw = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8)  # A-Z only: these are bytes
+        return self.of_bytes(text.encode("utf-8", "surrogatepass").lower())  # A-Z only: these are bytes
+
+    def of_bytes(self, text: bytes) -> np.ndarray:
+        raw = np.frombuffer(text, np.uint8)
         if len(raw) > len(self.up):
             self.up, self.down = _powers(_BASE, 2 * len(raw)), _powers(_INVERSE, 2 * len(raw))
         inside = np.zeros(len(raw) + 2, bool)
