@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from epiflow.functions.calendar import hour_of_day, short_weekday, year_month
 from epiflow.operators import features as FE
 from epiflow.operators import metrics as MET
+from epiflow.operators.boosting import cross_validated_boosting
 from epiflow.operators.ordering import number_small
 from epiflow.plans.history import extended_calendar_columns, model_calendar
 from epiflow.plans.model_store import ModelStore, default_store
@@ -278,13 +279,18 @@ def ordinal_features(coded: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=ORDINAL_COLUMNS, outputCol="features").transform(coded)
 
 
-def _ordinal_training(spark: SparkSession, data_dir: str, folds: int = 5):
-    """Ordinal features split exactly 75/25, the training part dealt into folds, and the dictionaries.
+def _ordinal_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordinal codes split exactly 75/25.
 
     The coded rows are checkpointed once: the exact split and the folds
     count and rank them several times, and each pass would otherwise
     re-read and re-join the history.
     """
+    return FE.exact_split(ordinal_history(spark, data_dir)[0].checkpoint(eager=True), EXACT_FRACTION, EXACT_SEED)
+
+
+def _ordinal_training(spark: SparkSession, data_dir: str, folds: int = 5):
+    """Ordinal features split exactly 75/25, the training part dealt into folds, and the dictionaries."""
     coded, codes = ordinal_history(spark, data_dir)
     sided = FE.exact_split(coded.checkpoint(eager=True), EXACT_FRACTION, EXACT_SEED)
     data = ordinal_features(sided).withColumn("label", F.col("is_anomaly").cast("double"))
@@ -363,29 +369,20 @@ def weighted_boosting_search(spark: SparkSession, data_dir: str, rounds: int = 7
 
     Positives weigh negatives/positives of the training part; negatives weigh 1.
     """
-    train, test, _ = _ordinal_training(spark, data_dir, folds)
-    counts = train.agg(F.count_if(F.col("label") == 1.0).alias("pos"),
-                       F.count_if(F.col("label") == 0.0).alias("neg"),
+    sided = _ordinal_sides(spark, data_dir)
+    train = FE.stratified_folds(sided.where(F.col("side") == "train"), folds, EXACT_SEED)
+    counts = train.agg(F.count_if(F.col("is_anomaly") == 1).alias("pos"),
+                       F.count_if(F.col("is_anomaly") == 0).alias("neg"),
                        F.count(F.lit(1)).alias("n")).first()
     pos_weight = counts["neg"] / counts["pos"] if counts["pos"] else None
-    weight = F.when(F.col("label") == 1.0, F.lit(pos_weight or 1.0)).otherwise(F.lit(1.0))
-    train = train.withColumn("weight", weight).persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        gbt = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight",
-                            maxIter=rounds, maxDepth=depth, stepSize=rate, seed=MODEL_SEED)
-        grid = ParamGridBuilder().build()
-        # The refit on the whole training part runs alongside the fold fits.
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            refit = pool.submit(gbt.fit, train)
-            means = cross_validate(gbt, grid, train, folds)
-            model = refit.result()
-        m = MET.binary_from_counts(MET.confusion_counts(model.transform(test))).first()
-    finally:
-        train.unpersist()
-        test.unpersist()
-    return spark.createDataFrame(
-        [(counts["n"], pos_weight, float(means[0]), m["accuracy"], m["precision"],
-          m["recall"], m["f1"])],
-        "n_train bigint, pos_weight double, mean_cv_f1 double, accuracy double, precision double, "
-        "recall double, f1 double")
+    result_schema = ("n_train bigint, pos_weight double, mean_cv_f1 double, accuracy double, precision double, "
+                     "recall double, f1 double")
+    if not counts["n"]:
+        return spark.createDataFrame([(0, None, 0.0, 0.0, 0.0, 0.0, 0.0)], result_schema)
+    weighted = (train.withColumn("label", F.col("is_anomaly").cast("double"))
+                .withColumn("weight", F.when(F.col("label") == 1.0, F.lit(pos_weight or 1.0)).otherwise(F.lit(1.0))))
+    model, f1 = cross_validated_boosting(weighted, ORDINAL_COLUMNS, folds, rounds, depth, rate)
+    test = sided.where(F.col("side") == "test").select(*ORDINAL_COLUMNS, F.col("is_anomaly").alias("label"))
+    m = MET.binary_from_counts(MET.confusion_counts(model.score(test))).first()
+    return spark.createDataFrame([(counts["n"], pos_weight, sum(f1) / folds, m["accuracy"], m["precision"],
+                                   m["recall"], m["f1"])], result_schema)
