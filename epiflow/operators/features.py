@@ -11,6 +11,12 @@ a window over the whole table.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +25,9 @@ from pyspark.sql import types as T
 
 from epiflow.schema import MODEL_CATEGORICAL, MODEL_NUMERIC
 
+# Pickled by value, so executors need numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _HASH_SPACE = 1 << 52
 VALUE_TAG = "v:"
 
@@ -64,11 +73,15 @@ def feature_pipeline(columns=MODEL_CATEGORICAL, numeric: str = MODEL_NUMERIC) ->
     return Pipeline(stages=feature_stages(columns, numeric))
 
 
-def spread_for_training(df: DataFrame) -> DataFrame:
-    """At least one partition per core for iterative fits, which reread their input
-    many times; a no-op when the input already has that many partitions."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+def spread_for_training(df: DataFrame, *key: str, rows_each: int = 10_000) -> DataFrame:
+    """Partitions for iterative fits, which reread their input many times.
+
+    Their number and contents depend on the rows alone (a hash of ``key``,
+    sorted inside), not on files or cores, so seeded sampling inside a fit
+    gives the same model on every cluster.
+    """
+    parts = min(max(-(-df.count() // rows_each), 8), 8192)
+    return df.repartition(parts, *key).sortWithinPartitions(*key)
 
 
 def unit_hash(seed: int, *cols: str) -> Column:
@@ -213,24 +226,44 @@ def ordinal_codes(df: DataFrame, columns: list[str], prefixes: dict[str, int] |
     return apply_ordinals(df, columns, ordinal_dictionary(df, columns, prefixes))
 
 
+def _moments(columns: list[str]):
+    """For each pair of columns the sums behind their correlation, added up over a task's rows."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(columns)
+        n, total, product = 0, np.zeros(size), np.zeros((size, size))
+        low, high = np.full(size, np.inf), np.full(size, -np.inf)
+        for batch in batches:
+            if len(batch):
+                rows = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+                n, total, product = n + len(rows), total + rows.sum(0), product + rows.T @ rows
+                low, high = np.minimum(low, rows.min(0)), np.maximum(high, rows.max(0))
+        i, j = (x.ravel() for x in np.indices((size, size)))
+        if n:
+            yield pa.RecordBatch.from_pydict({
+                "i": i, "j": j, "n": np.full(size * size, float(n)), "sx": total[i], "sy": total[j],
+                "sxx": product[i, i], "syy": product[j, j], "sxy": product[i, j],
+                "lx": low[i], "hx": high[i], "ly": low[j], "hy": high[j]})
+
+    return add_up
+
+
 def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(x, y, r) for every ordered pair: sample covariance over the product of
-    sample deviations, null when either column is constant; one aggregate."""
-    aggs = []
-    for i, a in enumerate(columns):
-        aggs.append(F.stddev_samp(F.col(a).cast("double")).alias(f"s_{i}"))
-        for j in range(i + 1, len(columns)):
-            b = columns[j]
-            aggs.append(F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c_{i}_{j}"))
-    stats = df.agg(*aggs)
-    cells = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if i == j:
-                r = F.when(F.col(f"s_{i}") > 0, F.lit(1.0))
-            else:
-                lo, hi = min(i, j), max(i, j)
-                r = F.try_divide(F.col(f"c_{lo}_{hi}"), F.col(f"s_{i}") * F.col(f"s_{j}"))
-                r = F.when((F.col(f"s_{i}") > 0) & (F.col(f"s_{j}") > 0), r)
-            cells.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.cast("double").alias("r")))
-    return stats.select(F.explode(F.array(*cells)).alias("_c")).select("_c.x", "_c.y", "_c.r")
+    """(x, y, r) for every ordered pair of number columns without nulls; r is null when either is constant.
+
+    Each task adds up the outer products of its rows; the sums of all tasks,
+    a few for each pair of columns, make up the coefficients.
+    """
+    schema = "i long, j long, n double, sx double, sy double, sxx double, syy double, sxy double, " \
+             "lx double, hx double, ly double, hy double"
+    sums = (df.select(*columns).mapInArrow(_moments(columns), schema).groupBy("i", "j")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+                 (F.min("lx") < F.max("hx")).alias("x_varies"), (F.min("ly") < F.max("hy")).alias("y_varies")))
+    names = F.array(*map(F.lit, columns))
+    r = F.expr("CASE WHEN i = j THEN 1D ELSE (n * sxy - sx * sy) / sqrt((n * sxx - sx * sx) * (n * syy - sy * sy)) END")
+    pairs = F.explode(F.sequence(F.lit(0), F.lit(len(columns) ** 2 - 1))).alias("at")
+    every = df.sparkSession.range(1).select(pairs).select(
+        F.expr(f"cast(at div {len(columns)} AS long)").alias("i"), F.expr(f"cast(at % {len(columns)} AS long)").alias("j"))
+    return every.join(sums, ["i", "j"], "left").select(
+        F.get(names, F.col("i").cast("int")).alias("x"), F.get(names, F.col("j").cast("int")).alias("y"),
+        F.when(F.col("x_varies") & F.col("y_varies"), r).alias("r"))

@@ -50,7 +50,7 @@ def monthly_model_backtest(spark: SparkSession, data_dir: str, months: int = 12,
     The fits are independent and share the cluster. Where all earlier rows
     have one label, that label is predicted.
     """
-    rows = FE.spread_for_training(model_rows(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = FE.spread_for_training(model_rows(spark, data_dir), "event_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     def tried(month: str) -> tuple:
         earlier = [r for r in per_month if r["Year_Month"] < month]

@@ -90,18 +90,17 @@ def train_anomaly_model(spark: SparkSession, data_dir: str, store: str | None =
     """
     rows = model_rows(spark, data_dir)
     train, test = split_rows(rows)
-    train = FE.spread_for_training(train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = FE.spread_for_training(train, "event_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = Pipeline(stages=FE.feature_stages() + [boosted_trees()]).fit(train)
         ModelStore(spark, store or default_store(spark, data_dir)).publish(model, note="boosted_trees")
-        metrics = MET.binary_from_counts(MET.confusion_counts(model.transform(test))).first()
-        n_train, n_test = train.count(), test.count()
+        counts = MET.with_binary_metrics(MET.confusion_counts(model.transform(test))).first()
+        n_train, n_test = train.count(), counts.n
     finally:
         train.unpersist()
     n_features = int(model.stages[-1].numFeatures)
     return spark.createDataFrame(
-        [(n_train, n_test, n_features, metrics["accuracy"], metrics["precision"],
-          metrics["recall"], metrics["f1"])],
+        [(n_train, n_test, n_features, counts["accuracy"], counts["precision"], counts["recall"], counts["f1"])],
         "n_train bigint, n_test bigint, n_features int, accuracy double, precision double, "
         "recall double, f1 double")
 
@@ -162,7 +161,7 @@ def single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     rows = model_rows(spark, data_dir)
     train, test = split_rows(rows)
-    train = FE.spread_for_training(train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = FE.spread_for_training(train, "event_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = Pipeline(stages=FE.feature_stages() + [classifier_specs()[name]]).fit(train)
     finally:
@@ -191,7 +190,7 @@ def compare_spark_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
     train, test = split_rows(rows)
     features = FE.feature_pipeline().fit(train)
-    train_f = FE.spread_for_training(features.transform(train).select("features", "label")) \
+    train_f = FE.spread_for_training(features.transform(train).select("event_id", "features", "label"), "event_id") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     test_f = features.transform(test).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     train_f.count()
@@ -294,7 +293,7 @@ def _ordinal_training(spark: SparkSession, data_dir: str, folds: int = 5):
     coded, codes = ordinal_history(spark, data_dir)
     sided = FE.exact_split(coded.checkpoint(eager=True), EXACT_FRACTION, EXACT_SEED)
     data = ordinal_features(sided).withColumn("label", F.col("is_anomaly").cast("double"))
-    train = FE.spread_for_training(FE.stratified_folds(data.where(F.col("side") == "train"), folds, EXACT_SEED))
+    train = FE.spread_for_training(FE.stratified_folds(data.where(F.col("side") == "train"), folds, EXACT_SEED), "event_id")
     test = data.where(F.col("side") == "test")
     return train.select("event_id", "features", "label", "fold"), test.select("features", "label"), codes
 

@@ -16,7 +16,9 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +77,17 @@ def resume_marks(new: DataFrame, marks: DataFrame, batch: int) -> DataFrame:
         F.coalesce("_mark.last_offset", F.lit(-1)).cast("long").alias("last_offset"))
 
 
+def behind_marks(messages: DataFrame, resumed: list[Row]) -> DataFrame:
+    """The messages behind their own source partition's mark; ``resumed`` holds one row for each partition.
+
+    A filter on plain columns, so the scan leaves out other partitions and
+    what lies before the marks.
+    """
+    behind = [(F.col("topic") == r.topic) & (F.col("partition") == r.partition) & (F.col("offset") > r.last_offset)
+              for r in resumed]
+    return messages.where(reduce(Column.__or__, behind))
+
+
 def windows_after(messages: DataFrame, resumed: DataFrame, size: int = 5) -> DataFrame:
     """``messages`` behind the marks of ``resumed`` (one row per source partition) with their ``window_id``.
 
