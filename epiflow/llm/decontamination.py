@@ -25,6 +25,9 @@ UNITS = ("mm cm m km in ft mi mg g kg lb oz ml l s min h ms kb mb gb "
 WINDOW = 8   # words that are joined
 STRIDE = 4   # documents give a window at every fourth word, so runs of 11 words always meet; at more if items are shorter
 MIN_LITERAL = 5  # words of a template window that are not placeholders
+WIDER = (12, 16, 24, 32)  # windows for items without that many in any eight words
+SHORT_LITERAL = 3  # the same for items shorter than a window, which are joined whole
+SHORTEST = 3  # words of an item
 
 
 def plain_words(text: Column) -> Column:
@@ -54,27 +57,39 @@ def shared_templates(docs: DataFrame, items: DataFrame, min_words: int = 13, min
     one. Case doesn't matter. Returns doc_id,
     item_id, at (the item's first word in the document), n_words, n_slots and
     n_changed (placeholders, and those with another value). Null texts and
-    items under eight words match nothing. An item repeated under several ids
+    items under three words match nothing. An item repeated under several ids
     is reported for each.
     """
     templates = items.where("text IS NOT NULL").select(
-        "item_id", plain_words(F.col("text")).alias("item_raw"), template_words(F.col("text")).alias("item"))
-    whole = templates.withColumn("_n", F.size("item")).where(F.col("_n") >= WINDOW)
-    shortest = whole.agg(F.min("_n")).first()[0] or WINDOW
-    stride = min(STRIDE, shortest - WINDOW + 1)
-    asked = (whole
-             .select("item_id", "item", "item_raw", F.explode(F.sequence(F.lit(0), F.col("_n") - WINDOW)).alias("item_at"))
-             .withColumn("_window", F.slice("item", F.col("item_at") + 1, WINDOW))
-             .withColumn("_plain", F.slice("item_raw", F.col("item_at") + 1, WINDOW))
-             .withColumn("_literal", F.size(F.filter("_window", lambda x: ~x.rlike("<(number|unit|name)>"))))
+        "item_id", plain_words(F.col("text")).alias("item_raw"), template_words(F.col("text")).alias("item")).where(
+        F.size("item") >= SHORTEST)
+    literal = "size(filter({}, x -> NOT x rlike '<(number|unit|name)>'))".format
+    # Usual windows must do wherever a document's first one starts; the wider ones are taken at every word.
+    starts = "filter(sequence(0, size(item) - {0}), i -> " + literal("slice(item, i + 1, {0})") + f" >= {MIN_LITERAL})"
+    enough_at = (f"WHEN size(array_distinct(transform({starts.format(WINDOW)}, i -> i % {STRIDE}))) = {STRIDE} THEN {WINDOW} "
+                 + " ".join(f"WHEN _n >= {size} AND size({starts.format(size)}) > 0 THEN {size}" for size in WIDER))
+    # Short items and those with few literal words need windows of another size, beside the usual ones.
+    sized = templates.withColumn("_n", F.size("item")).withColumn(
+        "_own", F.expr(f"CASE WHEN _n < {WINDOW} THEN _n {enough_at} ELSE _n END")).checkpoint()
+    own_sizes = [r[0] for r in sized.where((F.col("_own") != WINDOW) & (F.col("_own") <= WIDER[-1]))
+                 .select("_own").distinct().orderBy("_own").collect()]  # a few dozen at most
+    shortest = sized.where(F.col("_n") >= WINDOW).agg(F.min("_n")).first()[0] or WINDOW
+    strides = {WINDOW: min(STRIDE, shortest - WINDOW + 1)} | {size: 1 for size in own_sizes}
+    least = F.when(F.col("_n") == F.col("_size"), F.least(F.lit(SHORT_LITERAL), F.col("_n"))).otherwise(MIN_LITERAL)
+    asked = (sized.withColumn("_size", F.explode(F.array_distinct(F.array(F.lit(WINDOW), "_own"))))
+             .where("_size <= _n")
+             .select("item_id", "item", "item_raw", "_n", "_size", F.explode(F.expr("sequence(0, _n - _size)")).alias("item_at"))
+             .withColumn("_window", F.slice("item", F.col("item_at") + 1, F.col("_size")))
+             .withColumn("_plain", F.slice("item_raw", F.col("item_at") + 1, F.col("_size")))
              .select("item_id", "item_at", F.explode(F.array_distinct(F.array(
-                 F.xxhash64("_plain"), F.when(F.col("_literal") >= MIN_LITERAL, F.xxhash64("_window"))))).alias("hash"))
+                 F.xxhash64("_plain"), F.when(F.expr(literal("_window")) >= least, F.xxhash64("_window"))))).alias("hash"))
              .where("hash IS NOT NULL"))
+    places = ", ".join(
+        f"flatten(transform(IF(size(_words) >= {size}, sequence(0, size(_words) - {size}, {stride}), array()), i -> transform("
+        f"array_distinct(array(xxhash64(slice(_words, i + 1, {size})), xxhash64(slice(_plain, i + 1, {size})))), "
+        "h -> struct(i AS at, h AS hash))))" for size, stride in strides.items())
     windows = (docs.select("doc_id", template_words(F.col("text")).alias("_words"), plain_words(F.col("text")).alias("_plain"))
-               .withColumn("_marks", F.expr(
-                   f"flatten(transform(sequence(0, greatest(size(_words) - {WINDOW}, 0), {stride}), i -> transform("
-                   f"array_distinct(array(xxhash64(slice(_words, i + 1, {WINDOW})), xxhash64(slice(_plain, i + 1, {WINDOW})))), "
-                   "h -> struct(i AS at, h AS hash))))"))
+               .withColumn("_marks", F.expr(f"concat({places})"))
                .select("doc_id", F.explode_outer("_marks").alias("mark"))  # the other explode splits texts twice
                .select("doc_id", "mark.at", "mark.hash"))
     met = (windows.join(broadcast_if_small(asked), "hash")

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from epiflow.llm.text import settled, words
 from epiflow.sources.tables import read_table
 
-# Phrases of page furniture; they only count in lines short enough to be furniture.
+# Phrases of page furniture. They only count in lines short enough to be furniture that
+# don't end like a sentence, or that hold little else.
 # Licence lines stay: they say how the text may be used.
-BOILERPLATE = (r"(?i)\b(cookies?|privacy policy|terms (of|and) (use|service|conditions)"
+BOILERPLATE = (r"(?i)\b((accept|allow|all|our|use|uses|these) cookies|cookie (policy|settings|notice|preferences)"
+               r"|privacy policy|terms (of|and) (use|service|conditions)"
                r"|enable javascript|sign (in|up)|log ?in|subscribe|newsletter|read more|click here"
                r"|skip to content|share this)\b")
 BOILERPLATE_WORDS = 25
+WORDS_A_PHRASE = 6
+SENTENCE_END = r"[.!?。！？…][\"'”’»)]*\s*$"
 
 # A separator standing alone between menu entries.
 SEPARATOR = r"(?<!\S)[|»›·•>/]+(?!\S)"
@@ -34,7 +38,9 @@ def line_passes(line: Column) -> Column:
     """True for blank lines and for lines that read as text."""
     n_words = F.regexp_count(line, F.lit(r"\S+"))
     clutter = F.regexp_count(line, F.lit(f"{SEPARATOR}|{NOISE_MARKS}"))
-    furniture = (n_words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE)
+    phrases = F.regexp_count(line, F.lit(BOILERPLATE))
+    furniture = ((n_words <= BOILERPLATE_WORDS) & (phrases > 0)
+                 & ((n_words <= phrases * WORDS_A_PHRASE) | ~line.rlike(SENTENCE_END)))
     return (clutter * 5 <= n_words) & ~furniture
 
 

@@ -42,3 +42,12 @@ def test_odd_texts(frame):
                                     (5, 15, 0, True), (6, 200_000, 200_000, False), (6, 200_000, 200_000, False)]
     assert got[4][4] == "Good text stands here and goes on for ten words."
     assert judge_quality(frame([])).count() == 0
+
+
+def test_furniture_goes_and_sentences_about_the_same_things_stay(frame):
+    # Made up: a recipe and a page's frame.
+    recipe = ("Mix butter and sugar for the cookies until the dough is smooth.\nBake the cookies for ten minutes and let them cool.\n"
+              "You can log in the times on paper, so that the next cookies turn out alike.")
+    frame_lines = "We use cookies.\nLog in\nRead more about our cookie policy and the privacy policy\nSubscribe to our newsletter!"
+    got = judge_quality(frame([(1, recipe), (2, frame_lines + "\n" + recipe)])).collect()
+    assert [r.clean_text for r in got] == [recipe, recipe] and all(r.kept for r in got)

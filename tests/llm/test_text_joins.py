@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epiflow.llm.decontamination import shared_templates
 from epiflow.llm.fixity import archive_records, audit_copies
-from epiflow.llm.line_dedup import drop_repeated_runs
+from epiflow.llm.line_dedup import drop_repeated_runs, repeated_runs
 from epiflow.llm.reply_trees import escape, format_reply_trees, learned_text, read_turns, unescape
 from epiflow.llm.sharding import assign_shards
 from epiflow.llm.url_filter import filter_urls
@@ -74,6 +74,24 @@ def test_items_are_found_word_for_word(frame):
     assert got == {(1, 0), (2, 1), (10, 2), (11, 2), (12, 2), (13, 2)}
 
 
+def test_short_items_and_items_full_of_numbers_are_found(frame):
+    rng = random.Random(8)
+    names = ["Anna", "Bert", "Carla", "Dora", "Emil"]
+
+    def sums(values, who):  # made up
+        a, b, c, d, e = values
+        return f"So {who[0]} adds {a} and {b} and {c} then {who[1]} takes {d} or {e} from {who[0]} and {a} is left"
+
+    items = [(0, "how many legs has a spider"), (1, sums([12, 15, 18, 21, 24], names)), (2, "too short"), (3, None)]
+    rows, asked = [(1, "Tell me: how many legs has a spider"), (2, "how many legs has a table")], set()
+    for k in range(20):
+        rows.append((10 + k, "first " * (k % 4) + sums(rng.sample(range(100, 999), 5), rng.sample(names, 2)) + " now"))
+        asked.add(10 + k)
+    got = {(r.doc_id, r.item_id) for r in shared_templates(frame(rows), frame(items, "item_id bigint, text string")).collect()}
+    assert (1, 0) in got and not any(doc == 2 for doc, _ in got)
+    assert len({doc for doc, item in got if item == 1} & asked) >= 0.9 * len(asked)
+
+
 def test_url_rules_and_trees(frame):
     rng = random.Random(1)
     # Made up: unwanted URLs are long and full of digits.
@@ -138,3 +156,38 @@ def test_a_moved_record_is_damage(frame):
     moved = [*rows[:3], (1, 307, rows[3][2]), rows[4]]
     got = {(r.offset, r.damage) for r in audit_copies(frame(rows, schema), frame(moved, schema)).collect()}
     assert got == {(300, "missing"), (307, "added")}
+
+
+def expected_cuts(rows, min_words=25):
+    """Lines to cut, by comparing every run of ``min_words`` words with all earlier places."""
+    seen, cut = set(), set()
+    for i, text in rows:
+        lines = [" ".join(line.split()) for line in (text or "").split("\n")]
+        own = []
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:end])
+                if lines[start] and lines[end - 1] and sum(len(x.split()) for x in run) >= min_words:
+                    own.append((start, end, run))
+        for start, end, run in own:
+            if run in seen:
+                cut |= {(i, at) for at in range(start, end)}
+            seen.add(run)
+    return cut
+
+
+def test_cut_lines_equal_brute_force(frame):
+    rng = random.Random(11)
+    few = ["one", "a b", "", *[line.rstrip(".") for line in prose(5, 6)], " ".join(prose(6, 4)).replace(".", "")]
+    rows = [(i, "\n".join(rng.choice(few) if rng.random() < .8 else prose(100 + i, 1)[0].rstrip(".")
+                          for _ in range(rng.randrange(1, 16)))) for i in range(120)]
+    got = repeated_runs(frame(rows, "id bigint, text string")).collect()
+    cut = {(r.id, at) for r in got for at in range(r.first_line, r.first_line + r.n_lines)}
+    assert {c for c in cut if rows[c[0]][1].split("\n")[c[1]]} == {
+        c for c in expected_cuts(rows) if rows[c[0]][1].split("\n")[c[1]]}
+
+
+def test_a_line_repeated_without_end_is_left_once(frame):
+    text = "the same seven words all over again\n" * 100_000
+    got = drop_repeated_runs(frame([(1, text), (2, "x y z")])).orderBy("doc_id").collect()
+    assert got[0].text.count("\n") <= 4 and got[1].text == "x y z"
