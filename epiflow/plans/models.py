@@ -29,10 +29,10 @@ from epiflow.operators.boosting import cross_validated_boosting
 from epiflow.operators.ordering import number_small
 from epiflow.plans.history import extended_calendar_columns, model_calendar
 from epiflow.plans.model_store import ModelStore, default_store
-from epiflow.schema import PREDICTION_SCHEMA
+from epiflow.schema import HISTORY_COLUMNS, PREDICTION_SCHEMA
 from epiflow.session import run_dir, use_utc
-from epiflow.sources.sinks import read_csv, write_csv, write_parquet
-from epiflow.sources.tables import read_history
+from epiflow.sources.sinks import read_csv, read_csv_by_name, write_csv, write_parquet
+from epiflow.sources.tables import history_events, read_history
 
 # The predictions file: the event id, then type, location, severity and the predicted label.
 SCORED_FILE_SCHEMA = T.StructType([T.StructField("event_id", T.LongType())] + list(PREDICTION_SCHEMA.fields))
@@ -83,26 +83,54 @@ def probability_of_one(scored: DataFrame) -> DataFrame:
                   .withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)))
 
 
-def train_anomaly_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Fit the deployed boosted-tree pipeline, evaluate on the hold-out, publish it.
+TRAINING_SCHEMA = ("n_train bigint, n_test bigint, n_features int, accuracy double, precision double, "
+                   "recall double, f1 double")
 
-    Returns one row: n_train, n_test, n_features, accuracy, precision, recall, f1.
-    """
-    rows = model_rows(spark, data_dir)
+
+def fit_and_publish(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
+    """Fit the deployed pipeline on the training side of ``rows`` (model layout), evaluate and publish it."""
     train, test = split_rows(rows)
     train = FE.spread_for_training(train, "event_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = Pipeline(stages=FE.feature_stages() + [boosted_trees()]).fit(train)
-        ModelStore(spark, store or default_store(spark, data_dir)).publish(model, note="boosted_trees")
+        ModelStore(spark, store).publish(model, note="boosted_trees")
         counts = MET.with_binary_metrics(MET.confusion_counts(model.transform(test))).first()
-        n_train, n_test = train.count(), counts.n
+        n_train = train.count()
     finally:
         train.unpersist()
-    n_features = int(model.stages[-1].numFeatures)
-    return spark.createDataFrame(
-        [(n_train, n_test, n_features, counts["accuracy"], counts["precision"], counts["recall"], counts["f1"])],
-        "n_train bigint, n_test bigint, n_features int, accuracy double, precision double, "
-        "recall double, f1 double")
+    return spark.createDataFrame([(n_train, counts.n, int(model.stages[-1].numFeatures), counts.accuracy,
+                                   counts.precision, counts.recall, counts.f1)], TRAINING_SCHEMA)
+
+
+def train_anomaly_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Fit the deployed boosted-tree pipeline, evaluate on the hold-out, publish it.
+
+    Returns one row: n_train, n_test, n_features, accuracy, precision, recall, f1.
+    """
+    return fit_and_publish(spark, model_rows(spark, data_dir), store or default_store(spark, data_dir))
+
+
+def train_from_csv(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Train, evaluate and publish the deployed model from a labelled CSV export with a header.
+
+    ``path`` is a file or a folder of files, each with the history's columns in
+    any order. Under ``output``: the model store ``models``, and
+    ``unreadable.parquet``, the records without a readable time. Returns the
+    row of :func:`train_anomaly_model` with the number of records read.
+    """
+    use_utc(spark)
+    out = output or run_dir(spark, "train_from_csv")
+    raw = read_csv_by_name(spark, path, list(HISTORY_COLUMNS)).withColumns(
+        {"event_id": F.col("event_id").cast("long"), "Is_Anomaly": F.col("Is_Anomaly").cast("int")})
+    events = history_events(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_records = events.count()
+        write_parquet(events.where("ts IS NULL"), f"{out}/unreadable.parquet")
+        rows = model_calendar(events).withColumn("label", F.col("Is_Anomaly").cast("double"))
+        report = fit_and_publish(spark, rows, f"{out}/models")
+    finally:
+        events.unpersist()
+    return report.select(F.lit(n_records).cast("long").alias("n_records"), "*")
 
 
 def latest_model(spark: SparkSession, data_dir: str, store: str | None = None) -> tuple[int, PipelineModel]:

@@ -246,6 +246,29 @@ SELECT event_id, Location AS location, ts FROM h WHERE Is_Anomaly = 1
 """
 
 
+def outbreak_episodes(spark: SparkSession, data_dir: str, gap_hours: int = 24) -> DataFrame:
+    """Outbreak reports of a location that follow within ``gap_hours`` on one another, joined into episodes.
+
+    Sessions merge map-side first, so a location with most of the reports
+    sends few rows through the shuffle.
+    """
+    reports = R.outbreaks(_history(spark, data_dir)).where(F.col("ts").isNotNull())
+    # One microsecond more: reports exactly the gap apart still belong together.
+    return (reports.groupBy("location", F.session_window("ts", f"{gap_hours * 3600 * 1_000_000 + 1} microseconds"))
+            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n"))
+            .select("location", "start_ts", "end_ts", "n"))
+
+
+OUTBREAK_EPISODES_SQL = f"""
+{_WITH_TS}, reports AS (
+  SELECT Location AS location, ts,
+         CASE WHEN ts - lag(ts) OVER (PARTITION BY Location ORDER BY ts) <= INTERVAL 24 HOUR THEN 0 ELSE 1 END AS first
+  FROM h WHERE Is_Anomaly = 1 AND ts IS NOT NULL),
+numbered AS (SELECT *, sum(first) OVER (PARTITION BY location ORDER BY ts, first DESC ROWS UNBOUNDED PRECEDING) AS episode FROM reports)
+SELECT location, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n FROM numbered GROUP BY location, episode
+"""
+
+
 def anomaly_rate_by_location_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location and month: events, anomalous events and their ratio."""
     return R.anomaly_rate(_history(spark, data_dir), "location")

@@ -9,7 +9,7 @@ REPORTS = ["count_by_type", "count_by_location", "count_by_severity", "category_
            "type_severity_crosstab", "location_severity_crosstab", "avg_severity_by_location",
            "severity_by_hour", "distinct_severities", "location_frequency_rank", "monthly_by_type",
            "monthly_by_location_type", "monthly_trend_slice", "outbreaks_by_location",
-           "monthly_outbreaks", "weekday_by_location", "outbreak_timeline",
+           "monthly_outbreaks", "weekday_by_location", "outbreak_timeline", "outbreak_episodes",
            "anomaly_rate_by_location_month", "cumulative_severity_by_type",
            "cumulative_severity_by_location", "history_preview", "outbreak_rate_spikes"]
 HISTORY = ["normalize_timestamps", "calendar_features", "month_labels", "event_hour_day",
