@@ -26,18 +26,30 @@ def warc_record(url: Column, body: Column) -> Column:
     return F.concat(F.encode(head, "UTF-8"), payload, F.encode(F.lit("\r\n\r\n"), "UTF-8"))
 
 
-def archive_records(pages: DataFrame, pages_per_archive: int = 1000) -> DataFrame:
-    """Lay pages (page_id, unique; url, html) out as archives: archive, offset, record."""
-    written = pages.select("page_id", F.floor(F.col("page_id") / pages_per_archive).alias("archive"),
-                           warc_record(F.col("url"), F.col("html")).alias("record"))
+def page_records(pages: DataFrame, pages_per_archive: int = 1000) -> DataFrame:
+    """(archive, page_id, record) of pages (page_id, unique; url, html)."""
+    return pages.select(F.floor(F.col("page_id") / pages_per_archive).alias("archive"), "page_id",
+                        warc_record(F.col("url"), F.col("html")).alias("record"))
+
+
+def with_offsets(records: DataFrame) -> DataFrame:
+    """Add ``offset``: where each record (archive, page_id, size in bytes) stands in its archive.
+
+    All columns are moved, so leave out the records themselves where their hashes do.
+    """
     before = Window.partitionBy("archive").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
-    return written.select("archive", F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0))
-                          .cast("long").alias("offset"), "page_id", "record")
+    return records.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)).cast("long"))
+
+
+def archive_records(pages: DataFrame, pages_per_archive: int = 1000) -> DataFrame:
+    """Lay pages (page_id, unique; url, html) out as archives: archive, offset, page_id, record."""
+    written = page_records(pages, pages_per_archive).withColumn("size", F.octet_length("record"))
+    return with_offsets(written).select("archive", "offset", "page_id", "record")
 
 
-def record_hashes(records: DataFrame) -> DataFrame:
-    """(archive, offset, hash) of each record; a null record counts as an empty one."""
-    return records.select("archive", "offset", F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("hash"))
+def record_hash(record: Column) -> Column:
+    """A null record counts as an empty one."""
+    return F.sha2(F.coalesce(record, F.lit(b"")), 256)
 
 
 def range_hashes(leaves: DataFrame) -> list[DataFrame]:
@@ -54,7 +66,7 @@ def range_hashes(leaves: DataFrame) -> list[DataFrame]:
     for _ in range(LEVELS + 1):
         above = (below.groupBy("archive", at.alias("at"))
                  .agg(F.sha2(F.array_join(F.array_sort(F.collect_list(
-                     F.concat_ws(" ", F.col(place).cast("string"), "hash"))), "\n"), 256).alias("hash")))
+                     F.concat_ws(" ", F.col(place).cast("string"), "hash"))), "\n"), 256).alias("hash")).checkpoint())
         levels.append(above)
         below, place = above, "at"
         at = F.floor(F.col("at") / FANOUT) if len(levels) < LEVELS else F.lit(0).cast("long")
@@ -64,14 +76,16 @@ def range_hashes(leaves: DataFrame) -> list[DataFrame]:
 def audit_copies(master: DataFrame, copy: DataFrame) -> DataFrame:
     """Records in which ``copy`` differs from ``master`` (both archive, offset, record).
 
+    Instead of ``record`` either may hold ``hash``, from :func:`record_hash`.
     Returns archive, offset, damage (changed, missing or added), and both
     hashes. Nothing is returned for equal copies. Archives that only one side
     has are missing or added record by record. Records with a null archive or
     offset belong to no place and are left out; the same record stored twice at
     one offset counts once.
     """
-    sides = [record_hashes(x.where("archive IS NOT NULL AND offset IS NOT NULL")).distinct().checkpoint()
-             for x in (master, copy)]
+    sides = [x.where("archive IS NOT NULL AND offset IS NOT NULL")
+             .select("archive", "offset", "hash" if "hash" in x.columns else record_hash(F.col("record")).alias("hash"))
+             .distinct().checkpoint() for x in (master, copy)]
     trees = [range_hashes(leaves) for leaves in sides]
     suspect = None
     for level in reversed(range(LEVELS + 1)):

@@ -38,25 +38,28 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     ``messages`` has ``id`` (unique) and ``parent_id``; a parent that is null
     or missing makes the message a root. Round k adds the ancestors 2**k to
     2**(k+1) - 1 steps up, so a path of a million messages takes 20 rounds.
-    Paths that go on for more steps than there are answers run in a ring.
-    Messages that answer each other in a ring have no root and no path.
+    Messages that answer each other in a ring, and answers to them, have no
+    root and no path; they are found on the links alone, before any path is built.
     """
     ids = messages.select(F.col("id").alias("up"))
     jump = (messages.select("id", F.col("parent_id").alias("up"))
             .join(ids, "up", "left_semi").select("id", "up").checkpoint())
-    answered = jump.select(F.col("up").alias("id"))
-    leaves = messages.select("id").join(answered, "id", "left_anti")
-    paths = leaves.select(F.col("id").alias("leaf"), "id", F.lit(0).alias("height"))
-    for k in range(jump.count().bit_length()):
+    leaves = messages.select("id").join(jump.select(F.col("up").alias("id")), "id", "left_anti")
+    jumps = []
+    for _ in range(jump.count().bit_length()):
         if jump.isEmpty():
-            return paths
+            break
+        jumps.append(jump)
+        jump = (jump.alias("near").join(jump.alias("far"), F.col("near.up") == F.col("far.id"))
+                .select("near.id", "far.up").checkpoint())
+    # What still has an ancestor after more steps than there are answers runs in a ring.
+    leaves = leaves.join(jump.select("id"), "id", "left_anti")
+    paths = leaves.select(F.col("id").alias("leaf"), "id", F.lit(0).alias("height"))
+    for k, jump in enumerate(jumps):
         further = paths.join(jump, "id").select("leaf", F.col("up").alias("id"),
                                                 (F.col("height") + 2 ** k).alias("height"))
         paths = paths.unionByName(further).checkpoint()
-        jump = (jump.alias("near").join(jump.alias("far"), F.col("near.up") == F.col("far.id"))
-                .select("near.id", "far.up").checkpoint())
-    endless = paths.join(jump, "id", "left_semi").select("leaf").distinct()
-    return paths.join(endless, "leaf", "left_anti")
+    return paths
 
 
 def format_reply_trees(messages: DataFrame, best: int | None = None) -> DataFrame:

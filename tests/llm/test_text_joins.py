@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epiflow.llm.decontamination import shared_templates
 from epiflow.llm.fixity import archive_records, audit_copies
 from epiflow.llm.line_dedup import drop_repeated_runs, repeated_runs
-from epiflow.llm.reply_trees import escape, format_reply_trees, learned_text, read_turns, unescape
+from epiflow.llm.reply_trees import escape, format_reply_trees, learned_text, read_turns, reply_paths, unescape
 from epiflow.llm.sharding import assign_shards
 from epiflow.llm.url_filter import filter_urls
 
@@ -136,6 +136,13 @@ def test_reply_tree_branches_are_ranked_and_read_back(frame):
     assert one.t == one.u and "<s>" not in one.e and "[INST]" not in one.e
 
 
+def test_answers_into_a_ring_add_no_rows(frame):
+    # Made up: two messages answer each other, and a long chain answers one of them.
+    rows = [(0, 1), (1, 0), (2, 0), *[(i, i - 1) for i in range(3, 60)], (100, None), (101, 100)]
+    paths = reply_paths(frame(rows, "id bigint, parent_id bigint"))
+    assert sorted(map(tuple, paths.collect())) == [(101, 100, 1), (101, 101, 0)]
+
+
 def test_damage_is_located(frame):
     pages = frame([(i, f"http://a/{i}", "x" * 50_000 if i % 3 else None) for i in range(300)], "page_id bigint, url string, html string")
     master = archive_records(pages, 100).select("archive", "offset", "record").cache()
