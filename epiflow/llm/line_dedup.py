@@ -1,55 +1,70 @@
 """Removal of runs of lines that an earlier place already holds.
 
 Each line starts and ends a fingerprint: the hash of the shortest run from
-there on, or back from there, that is long enough to be cut. So wherever a long enough run repeats, its
-fingerprints were seen before, and the first place that has one holds a whole
-run that can be cut. Each fingerprint is joined to that place; from there the
-match is extended line by line both ways, and the later copy is deleted. Only
-the first place is joined, so a passage that a third of all documents share
-costs few rows for each of them. The first occurrence of a line is never
-deleted.
+there on, or back from there, that is long enough to be cut. So wherever a
+long enough run repeats, its fingerprints were seen before, and the first
+place that has one holds a whole run that can be cut. A fingerprint is joined
+to the place before it in the same document, or else to the first document
+that has it; from there the match is extended line by line both ways, and the
+later copy is deleted. So a passage that a third of all documents share, or a
+line that one document repeats a thousand times, costs few rows for each
+document. The first occurrence of a line is never deleted.
+
+All runs are fingerprints, not only the smallest hash of each window: minima
+find a shared run for sure only if it is longer than the shortest run to be
+cut, and their first place may hold less than the run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epiflow.llm.text import settled
 from epiflow.sources.tables import read_table
 
 # Text that was re-wrapped keeps its sentences, so a line also ends after one.
 LINE_ENDS = r"(?<=\n)|(?<=[.!?。！？])(?=[^\S\n]+\S)"
+SPACED_LINE_ENDS = r"\n|(?<=[.!?。！？]) (?=\S)"
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
     """(id, hashes, sizes): a 64-bit hash and the number of words of each line."""
-    lines = F.split(F.coalesce("text", F.lit("")), LINE_ENDS)
-    return (docs.select("id", lines.alias("lines"))
-            .select("id", F.transform("lines", lambda x: F.xxhash64(F.trim(F.regexp_replace(x, r"\s+", " ")))).alias("hashes"),
-                    F.transform("lines", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("sizes")))
+    # One space for any white space within a line. The lines stay the same, but for the white space where they end.
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[^\S\n]+", " ")
+    plain = F.transform(F.split(spaced, SPACED_LINE_ENDS), lambda x: F.trim(x))
+    return settled(docs.select("id", plain.alias("_plain"))).select(
+        "id", F.transform("_plain", lambda x: F.xxhash64(x)).alias("hashes"),
+        F.expr("transform(_plain, x -> IF(x = '', 0, length(x) - length(replace(x, ' ', '')) + 1))").alias("sizes"))
 
 
 def fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
-    """(id, at, hash): for each line with words, the shortest runs of ``min_words`` words that start or end there.
+    """(id, at, hash): the shortest runs of ``min_words`` words that start at each line with words, or end there.
 
-    A run that ends at a line is left out if it also is the shortest from its start.
+    ``at`` is the line where the run starts. A run that ends at a line is left
+    out if it also is the shortest from its start. Runs are hashed by their first line and
+    the sum over their pairs of neighbours, so each row of a sliding window costs little.
     """
-    def runs(part: str, salt: int) -> str:
-        return (f"transform(_worded, (x, i) -> struct(x.at AS at, aggregate({part}, "
-                f"struct(0 AS words, {salt}L AS hash), (run, y) -> IF(run.words >= {min_words}, run, "
-                "struct(run.words + y.size AS words, xxhash64(run.hash, y.hash, y.at - x.at) AS hash))) AS run))")
-
-    # Every line has a word, so ``min_words`` lines are always enough.
-    onward = runs(f"slice(_worded, i + 1, {min_words})", 0)
-    back = runs(f"reverse(slice(_worded, greatest(i + 2 - {min_words}, 1), least(i + 1, {min_words})))", 1)
-    return (lines
-            .withColumn("_worded", F.expr(
-                "filter(transform(hashes, (h, i) -> struct(h AS hash, i AS at, get(sizes, i) AS size)), x -> x.size > 0)"))
-            .select("id", F.explode_outer(F.expr(
-                f"concat(filter({onward}, x -> x.run.words >= {min_words}), "
-                f"filter(zip_with({back}, _worded, (x, y) -> IF(x.run.words - y.size >= {min_words}, x, NULL)), "
-                "x -> x IS NOT NULL))")).alias("f"))
-            .where("f IS NOT NULL").select("id", "f.at", "f.run.hash"))
+    rows = (lines.select("id", F.posexplode(F.arrays_zip("hashes", "sizes")))
+            .select("id", F.col("pos").alias("at"), F.col("col.hashes").alias("line"), F.col("col.sizes").alias("size"))
+            .where("size > 0"))
+    doc = Window.partitionBy("id")
+    before = doc.orderBy("at")
+    rows = (rows.withColumn("end", F.sum("size").over(before)).withColumn("start", F.col("end") - F.col("size"))
+            .withColumn("pair", F.shiftrightunsigned(F.xxhash64(
+                "line", F.lag("line").over(before), F.col("at") - F.lag("at").over(before)), 16)))
+    # Counted in words: these windows end with the first line that makes them long enough.
+    onward, back = doc.orderBy("start").rangeBetween(0, min_words - 1), doc.orderBy("end").rangeBetween(1 - min_words, 0)
+
+    def run(window) -> Column:
+        return F.struct(F.first("at").over(window).alias("at"), F.sum("size").over(window).alias("words"),
+                        F.xxhash64(F.first("line").over(window), F.sum("pair").over(window) - F.first("pair").over(window)).alias("hash"))
+
+    runs = settled(rows.select("id", "size", run(onward).alias("onward"), run(back).alias("back")))
+    return (runs.select("id", F.explode(F.expr(
+                f"filter(array(IF(onward.words >= {min_words}, onward, NULL), IF(back.words - size >= {min_words}, back, NULL)), "
+                "x -> x IS NOT NULL)")).alias("run"))
+            .select("id", "run.at", "run.hash"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 25) -> DataFrame:
@@ -61,16 +76,19 @@ def repeated_runs(docs: DataFrame, min_words: int = 25) -> DataFrame:
     runs; an empty table gives none.
     """
     lines = line_hashes(docs.select("id", "text")).checkpoint()
-    marks = fingerprints(lines, min_words)
-    first = (marks.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
+    # Where a document holds a run several times, each copy is led to the one before it: equal lines share one shift.
+    before = F.lag("at").over(Window.partitionBy("id", "hash").orderBy("at"))
+    marks = fingerprints(lines, min_words).withColumn("before", before).checkpoint()
+    within = marks.where("before IS NOT NULL").select(
+        "id", F.col("id").alias("source_id"), (F.col("at") - F.col("before")).alias("shift"))
+    places = marks.where("before IS NULL").select("id", "hash", "at")
+    first = (places.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("hash", "first"))
-    shifts = (marks.join(first, "hash")
-              .where(F.struct("id", "at") != F.col("first"))
-              .select("id", F.col("first.id").alias("source_id"), (F.col("at") - F.col("first.at")).alias("shift"))
-              .distinct())
+    across = (places.join(first, "hash").where(F.col("id") != F.col("first.id"))
+              .select("id", F.col("first.id").alias("source_id"), (F.col("at") - F.col("first.at")).alias("shift")))
     sources = lines.select(F.col("id").alias("source_id"), F.col("hashes").alias("there"))
     # Lines that differ, and both ends of the document, bound the equal runs.
-    return (shifts.join(sources, "source_id").join(lines, "id")
+    return (across.union(within).distinct().join(sources, "source_id").join(lines, "id")
             .withColumn("_breaks", F.expr(
                 "filter(sequence(-1, size(hashes)), i -> NOT coalesce(get(hashes, i) = get(there, i - shift), false))"))
             .select("id", "source_id", "shift", "sizes", F.explode_outer(F.expr(
