@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,7 @@ CAPACITY = 1024
 END_ID = 0  # closes every document
 UNCUT_CLASS = 16  # parts this small waste under 1/16 of a sequence and stay whole
 DOCUMENTS_PER_GROUP = 50_000
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 CACHED_LENGTH = 64
 # The four control characters are white space to Python but not to the tokeniser.
 WORDS = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -51,14 +52,14 @@ def word_encoder(path: str):
     words met before come from a cache of bounded size. The encoder stays with
     the Python worker, so later tasks start with the words of earlier ones.
     """
-    import numpy as np
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
 
     class Known(dict):
         def __missing__(self, word: str) -> bytes:
-            found = np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
             if len(word) <= CACHED_LENGTH:
                 if len(self) >= CACHED_WORDS:
                     self.clear()
