@@ -6,12 +6,19 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiflow.operators import features as FE
 from epiflow.operators import metrics as MET
+from epiflow.plans.messages import training_rows_from_events
+from epiflow.plans.model_store import ModelStore
 from epiflow.plans.models import boosted_trees, latest_model, model_rows, probability_of_one, split_rows
+from epiflow.schema import MODEL_CATEGORICAL, MODEL_NUMERIC
+from epiflow.session import run_dir, use_utc
+from epiflow.sources import messages as M
+from epiflow.sources.tables import read_table
 
 
 def threshold_curve(scored: DataFrame) -> DataFrame:
@@ -76,3 +83,85 @@ def monthly_model_backtest(spark: SparkSession, data_dir: str, months: int = 12,
     return MET.with_binary_metrics(counts).select(
         "year_month", "n_train", F.col("n").alias("n_test"), (F.col("tp") + F.col("fn")).alias("n_positive"),
         (F.col("tp") + F.col("fp")).alias("predicted"), "precision", "recall", "f1")
+
+
+def model_input_importance(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+    """The deployed model against models trained without one of its inputs, on the same rows.
+
+    Inputs are encoded once; each model only puts together other parts of them.
+    """
+    train, test = split_rows(model_rows(spark, data_dir))
+    parts = {c: f"{c}_encoded" for c in MODEL_CATEGORICAL} | {MODEL_NUMERIC: MODEL_NUMERIC}
+    encoder = Pipeline(stages=FE.feature_stages()[:-1]).fit(train)
+    train, test = (encoder.transform(side).select("event_id", "label", *parts.values()) for side in (train, test))
+    train = FE.spread_for_training(train, "event_id").persist(StorageLevel.MEMORY_AND_DISK)
+    test = test.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def tried(left_out: str) -> tuple:
+        features = VectorAssembler(inputCols=[part for c, part in parts.items() if c != left_out], outputCol="features")
+        model = boosted_trees().fit(features.transform(train))
+        return (left_out, model.numFeatures, *MET.confusion_counts(model.transform(features.transform(test))).first())
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            counted = list(pool.map(tried, ["none", *parts]))
+    finally:
+        train.unpersist()
+        test.unpersist()
+    scores = MET.with_binary_metrics(spark.createDataFrame(
+        counted, "left_out string, n_features int, tp bigint, fp bigint, fn bigint, tn bigint, n bigint"))
+    full = scores.where("left_out = 'none'").select("f1").scalar()
+    return scores.select("left_out", "n_features", "precision", "recall", "f1", (full - F.col("f1")).alias("f1_loss"))
+
+
+def retrain_on_confirmed_labels(spark: SparkSession, data_dir: str, store: str | None = None,
+                                parallelism: int = 4) -> DataFrame:
+    """Retrain each month on the labels confirmed before it; compare with the model never retrained.
+
+    Both predict the month's confirmed events. Months follow the broker's
+    time. Each month's model is published to ``store`` as its next version, in
+    order of months; scorers go on with the version that they have loaded.
+    Where there is nothing to train on, no model is published and 0 predicted.
+    """
+    use_utc(spark)
+    versions = ModelStore(spark, store or run_dir(spark, "retrain_on_confirmed_labels"))
+    given = read_table(spark, data_dir, "train_rows").withColumn("arrived", F.lit(""))
+    labels = read_table(spark, data_dir, "message_labels").withColumnRenamed("Is_Anomaly", "confirmed")
+    events = M.decodable_events(M.distinct_envelopes(M.read_envelopes(spark, data_dir)), keep=[*M.MESSAGE_KEY, "timestamp"])
+    known = events.where("timestamp IS NOT NULL").join(labels, M.MESSAGE_KEY)
+    confirmed = training_rows_from_events(known, F.col("confirmed"),
+                                          F.date_format("timestamp", "yyyy-MM").alias("arrived"))
+    rows = given.unionByName(confirmed).withColumn("label", F.col("Is_Anomaly").cast("double"))
+    rows = FE.spread_for_training(rows, *rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fitted(month: str):
+        earlier = rows.where(F.col("arrived") < month)
+        return None if earlier.isEmpty() else Pipeline(stages=FE.feature_stages() + [boosted_trees()]).fit(earlier)
+
+    def counts(model, month: str) -> tuple:
+        later = rows.where(F.col("arrived") == month)
+        scored = later.withColumn("prediction", F.lit(0.0)) if model is None else model.transform(later)
+        return tuple(MET.confusion_counts(scored).first())
+
+    try:
+        sizes = {r["arrived"]: r["count"] for r in rows.groupBy("arrived").count().collect()}  # one row a month
+        months = sorted(m for m in sizes if m)
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            models = list(pool.map(fitted, months))
+            for model in models:
+                if model is not None:
+                    versions.publish(model, note="confirmed labels")
+            retrained = list(pool.map(counts, models, months))
+            # Before the earliest month nothing is confirmed, so its model is the original.
+            original = list(pool.map(lambda month: counts(models[0], month), months))
+    finally:
+        rows.unpersist()
+    counted = [(month, which, sum(n for m, n in sizes.items() if m < month), *c)
+               for which, all_counts in (("retrained", retrained), ("original", original))
+               for month, c in zip(months, all_counts)]
+    scores = MET.with_binary_metrics(spark.createDataFrame(
+        counted, "year_month string, which string, n_train bigint, tp bigint, fp bigint, fn bigint, tn bigint, n bigint"))
+    first = scores.where("which = 'original'").select("year_month", F.col("f1").alias("original_f1"))
+    return scores.where("which = 'retrained'").join(first, "year_month").select(
+        "year_month", "n_train", F.col("n").alias("n_test"), (F.col("tp") + F.col("fn")).alias("n_positive"),
+        "precision", "recall", "f1", "original_f1")

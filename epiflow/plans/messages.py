@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.functions.calendar import hour_of_day, short_weekday, year_month
@@ -58,14 +58,14 @@ WHERE decodable AND severity IS DISTINCT FROM 'high'
 """
 
 
-def training_rows_from_events(events: DataFrame) -> DataFrame:
-    """Decoded events with a readable ``ts`` in the training-row layout, label 0."""
+def training_rows_from_events(events: DataFrame, label: Column | None = None, *more: Column) -> DataFrame:
+    """Decoded events with a readable ``ts`` in the training-row layout, with ``label`` (else 0) and ``more`` columns."""
     return (events.where(F.col("ts").isNotNull())
                   .select(F.col("event_type").alias("EventType"), F.col("location").alias("Location"),
                           F.col("severity").alias("Severity"), year_month("ts").alias("Year_Month"),
                           short_weekday("ts").alias("Day_of_Week"),
                           hour_of_day("ts").alias("Hour_of_Day"),
-                          F.lit(0).alias("Is_Anomaly")))
+                          (F.lit(0) if label is None else label).alias("Is_Anomaly"), *more))
 
 
 def append_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

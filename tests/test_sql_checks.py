@@ -2,7 +2,7 @@
 
 import pytest
 
-from epiflow.plans import feature_sql, history, logs, messages, models, reports
+from epiflow.plans import feature_sql, history, logs, messages, models, reports, spellings, spread
 from tests.compare import assert_same, duck
 
 REPORTS = ["count_by_type", "count_by_location", "count_by_severity", "category_shares",
@@ -27,6 +27,7 @@ CASES = ([(reports, n, n.upper() + "_SQL") for n in REPORTS]
          + [(history, n, n.upper() + "_SQL") for n in HISTORY]
          + [(logs, n, s) for n, s in LOGS]
          + [(messages, n, n.upper() + "_SQL") for n in MESSAGES]
+         + [(spellings, "unify_spellings", "UNIFY_SPELLINGS_SQL"), (spread, "outbreak_spread", "OUTBREAK_SPREAD_SQL")]
          + [(models, n, None) for n in FEATURES])
 
 
