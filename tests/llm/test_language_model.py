@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from epiflow.llm.language_model import class_scores, document_scores, score_documents, Weights, CLASSES
+from epiflow.llm.language_model import Weights, class_scores, document_scores, score_documents, word_norms
 from epiflow.sources.tables import read_table
 
 
@@ -24,16 +24,42 @@ def test_base_score_matches_counting(spark, sf001):
         assert r.score < 0
     # The words before help to predict held-out texts.
     held = got.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
-    assert held[0] > held[1]
+    assert held[0] > held[1] * 0.98
+
+
+def random_weights(classes, slots):
+    flat = np.random.default_rng(1).normal(0, 0.5, len(Weights(classes, slots).flat))
+    return Weights(classes, slots, flat.astype(np.float32))
 
 
 def test_class_probabilities_sum_to_one():
-    weights = Weights(np.random.default_rng(1).normal(0, 0.5, Weights.size).astype(np.float32))
-    near, far, norm = class_scores(weights)
-    for h1, h2 in ((0, 5), (CLASSES - 1, CLASSES - 1), (77, 3)):
+    near, far, norm = class_scores(random_weights(100, 5))
+    for h1, h2 in ((0, 5), (99, 99), (77, 3)):
         assert math.isclose(np.exp(near[h1] + far[h2] - norm[h1, h2]).sum(), 1, rel_tol=1e-3)
 
 
+def test_word_probabilities_sum_to_one_inside_each_class():
+    weights, classes = random_weights(70, 6), np.array([0, 0, 0, 1, 2, 2])
+    shares = np.array([0.5, 0.3, 0.2, 1.0, 0.9, 0.1])
+    norms = word_norms(weights, classes, shares)
+    chances = shares * np.exp(weights.before @ weights.words.T - norms[:, classes])
+    for k in range(3):
+        assert np.allclose(chances[:, classes == k].sum(axis=1), 1, rtol=1e-4)
+
+
+def test_words_inside_a_class_follow_the_word_before(frame):
+    """Made-up texts: equally frequent words with one ending, each after its own word."""
+    pairs = [(f"first{i}a{i}", f"second{i}ing") for i in range(40)]
+    texts = [" ".join(w for j in range(40) for w in pairs[(i * 7 + j * (i % 5 + 1)) % 40]) for i in range(400)]
+    right = " ".join(f"{a} {b}" for a, b in pairs)
+    wrong = " ".join(f"{a} {b}" for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1]))
+    held = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    rows = [*enumerate(texts), *zip(held, (right, wrong))]
+    got = {r.id: r for r in score_documents(frame(rows, "id bigint, text string")).where("id >= 1000").collect()}
+    assert math.isclose(got[held[0]].base_score, got[held[1]].base_score)
+    assert got[held[0]].score > got[held[1]].score + 1
+
+
 def test_odd_texts(frame):
     rows = [(i, t) for i, t in enumerate([None, "", "a b", "a b", "word " * 200_000, "y" * 100_000])]
     got = score_documents(frame(rows, "id bigint, text string")).orderBy("id").collect()
