@@ -139,12 +139,13 @@ class Vocabulary:
 
 
 def _most_frequent(counts: DataFrame) -> list:
-    """The words above a count that at most COMMON_WORDS words reach.
+    """The most frequent words, nearly COMMON_WORDS of them if there are so many.
 
     The count is found from a histogram with sixteen steps for each doubling,
-    so only these words go to the driver.
+    so only these words go to the driver. A hash cuts each step into 64 parts,
+    so that of many words with one count as many are taken as there is room for.
     """
-    step = F.floor(16 * F.log2("n"))
+    step = F.floor(16 * F.log2("n")) * 64 + F.pmod(F.xxhash64("word"), F.lit(64))
     short = counts.where(F.octet_length("word") <= COMMON_BYTES)
     reached, lowest = 0, None
     for r in sorted(short.groupBy(step.alias("step")).count().collect(), reverse=True):
