@@ -73,14 +73,16 @@ def feature_pipeline(columns=MODEL_CATEGORICAL, numeric: str = MODEL_NUMERIC) ->
     return Pipeline(stages=feature_stages(columns, numeric))
 
 
-def spread_for_training(df: DataFrame, *key: str, rows_each: int = 10_000) -> DataFrame:
+def spread_for_training(df: DataFrame, *key: str) -> DataFrame:
     """Partitions for iterative fits, which reread their input many times.
 
     Their number and contents depend on the rows alone (a hash of ``key``,
     sorted inside), not on files or cores, so seeded sampling inside a fit
-    gives the same model on every cluster.
+    gives the same model on every cluster. A fit starts hundreds of jobs with a
+    task for each partition, so from 64 partitions on these grow to 250,000 rows.
     """
-    parts = min(max(-(-df.count() // rows_each), 8), 8192)
+    rows = df.count()
+    parts = max(8, min(-(-rows // 10_000), 64), -(-rows // 250_000))
     return df.repartition(parts, *key).sortWithinPartitions(*key)
 
 

@@ -6,7 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,23 +87,22 @@ def monthly_model_backtest(spark: SparkSession, data_dir: str, months: int = 12,
 def model_input_importance(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """The deployed model against models trained without one of its inputs, on the same rows.
 
-    Inputs are encoded once; each model only puts together other parts of them.
+    Inputs are encoded once; each model only reads other ones of them.
     """
     train, test = split_rows(model_rows(spark, data_dir))
-    parts = {c: f"{c}_encoded" for c in MODEL_CATEGORICAL} | {MODEL_NUMERIC: MODEL_NUMERIC}
-    encoder = Pipeline(stages=FE.feature_stages()[:-1]).fit(train)
-    train, test = (encoder.transform(side).select("event_id", "label", *parts.values()) for side in (train, test))
+    inputs = [f"{c}_index" for c in MODEL_CATEGORICAL] + [MODEL_NUMERIC]
+    encoder = FE.feature_pipeline().fit(train)
+    train, test = (encoder.transform(side).select("event_id", "label", *inputs) for side in (train, test))
     train = FE.spread_for_training(train, "event_id").persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
 
     def tried(left_out: str) -> tuple:
-        features = VectorAssembler(inputCols=[part for c, part in parts.items() if c != left_out], outputCol="features")
-        model = boosted_trees().fit(features.transform(train))
-        return (left_out, model.numFeatures, *MET.confusion_counts(model.transform(features.transform(test))).first())
+        model = boosted_trees(left_out).fit(train)
+        return (left_out, model.numFeatures, *MET.confusion_counts(model.transform(test)).first())
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            counted = list(pool.map(tried, ["none", *parts]))
+            counted = list(pool.map(tried, ["none", *MODEL_CATEGORICAL, MODEL_NUMERIC]))
     finally:
         train.unpersist()
         test.unpersist()

@@ -12,8 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,10 +25,11 @@ from epiflow.functions.calendar import hour_of_day, short_weekday, year_month
 from epiflow.operators import features as FE
 from epiflow.operators import metrics as MET
 from epiflow.operators.boosting import cross_validated_boosting
+from epiflow.operators.category_boosting import CategoryBoosting
 from epiflow.operators.ordering import number_small
 from epiflow.plans.history import extended_calendar_columns, model_calendar
 from epiflow.plans.model_store import ModelStore, default_store
-from epiflow.schema import HISTORY_COLUMNS, PREDICTION_SCHEMA
+from epiflow.schema import HISTORY_COLUMNS, MODEL_CATEGORICAL, MODEL_NUMERIC, PREDICTION_SCHEMA
 from epiflow.session import run_dir, use_utc
 from epiflow.sources.sinks import read_csv, read_csv_by_name, write_csv, write_parquet
 from epiflow.sources.tables import history_events, read_history
@@ -44,10 +44,13 @@ ORDINAL_COLUMNS = ["hour_of_day", "day_name", "year_month", "date", "time_of_day
                    "event_type", "location", "severity"]
 
 
-def boosted_trees() -> GBTClassifier:
-    """The deployed classifier: 20 rounds, depth 5, step 0.1, logistic loss, 32 bins."""
-    return GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5,
-                         stepSize=0.1, lossType="logistic", maxBins=32, seed=MODEL_SEED)
+def boosted_trees(left_out: str | None = None) -> CategoryBoosting:
+    """The deployed classifier: 20 rounds, depth 5, step 0.1, logistic loss, 32 bins.
+
+    It reads the codes behind the one-hot blocks, without those of the input ``left_out``.
+    """
+    return CategoryBoosting([f"{c}_index" for c in MODEL_CATEGORICAL if c != left_out],
+                            [c for c in (MODEL_NUMERIC,) if c != left_out], rounds=20, depth=5, rate=0.1, bins=32)
 
 
 def classifier_specs() -> dict:
@@ -218,9 +221,10 @@ def compare_spark_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
     train, test = split_rows(rows)
     features = FE.feature_pipeline().fit(train)
-    train_f = FE.spread_for_training(features.transform(train).select("event_id", "features", "label"), "event_id") \
+    inputs = ["features", *[f"{c}_index" for c in MODEL_CATEGORICAL], MODEL_NUMERIC, "label"]
+    train_f = FE.spread_for_training(features.transform(train).select("event_id", *inputs), "event_id") \
         .persist(StorageLevel.MEMORY_AND_DISK)
-    test_f = features.transform(test).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    test_f = features.transform(test).select(*inputs).persist(StorageLevel.MEMORY_AND_DISK)
     train_f.count()
     test_f.count()
 
