@@ -77,6 +77,21 @@ def test_equals_a_plain_version(spark, monkeypatch):
         assert scores[k] == pytest.approx(f1([rows[i][3] == 1 for i in here], [held[i] > 0 for i in here]))
 
 
+def test_models_side_by_side_equal_those_grown_in_step(spark, monkeypatch):
+    frame = spark.createDataFrame(made_up_rows(600), SCHEMA)
+
+    def fitted():
+        model, scores = boosting.cross_validated_boosting(frame, COLUMNS, 3, rounds=6, depth=3, rate=0.3)
+        return {r.event_id: r.probability for r in model.score(frame).collect()}, scores
+
+    alone, alone_scores = fitted()
+    monkeypatch.setattr(boosting, "TASK_ROWS", 0)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(boosting, "CHECKPOINT_ROUNDS", 2)
+    in_step, scores = fitted()
+    assert alone == pytest.approx(in_step, abs=1e-9) and alone_scores == pytest.approx(scores)
+
+
 def test_search_on_the_history(spark, sf001):
     row = models.weighted_boosting_search(spark, sf001, rounds=25, depth=5).first()
     assert row.n_train > 7000 and row.pos_weight > 10
