@@ -5,6 +5,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from epiflow.operators import category_boosting
 from epiflow.operators import features as FE
 from epiflow.plans.models import boosted_trees
 from epiflow.session import run_dir
@@ -39,3 +40,19 @@ def test_same_probabilities_as_mllib_and_after_reloading(spark):
 
 def test_fits_on_many_rows_start_few_tasks(spark):
     assert FE.spread_for_training(spark.range(2_000_000), "id").rdd.getNumPartitions() == 64
+
+
+def test_one_task_and_many_grow_the_same_trees(spark, monkeypatch):
+    rows = spark.range(4000, numPartitions=5).selectExpr(
+        "pmod(hash(id, 1), 9) a", "pmod(hash(id, 2), 30) b", "pmod(hash(id, 3), 24) hour",
+        "int(pmod(hash(id, 1), 9) = 2 AND pmod(hash(id, 3), 24) > 9 OR pmod(hash(id, 4), 20) = 0) label")
+
+    def grown():
+        trees = category_boosting.fitted_trees(rows, ["a", "b", "hour"], [None, None, list(range(23))], [10, 31, 24],
+                                               "label", rounds=6, depth=4, rate=0.1)
+        return [[part.tolist() for part in vars(tree).values()] for tree in trees]
+
+    together = grown()
+    monkeypatch.setattr(category_boosting, "TASK_ROWS", 100)
+    monkeypatch.setattr(category_boosting, "BLOCK_ROWS", 70)
+    assert grown() == together
