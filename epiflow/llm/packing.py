@@ -30,6 +30,11 @@ CACHED_WORDS = 500_000
 CACHED_LENGTH = 64
 # The four control characters are white space to Python but not to the tokeniser.
 WORDS = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# Latin letters with at most one blank before them stay together in byte-level tokenisers; a mark after them is cut off.
+LETTERS = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
+MARKS = frozenset(".,;:!?")
+# Byte-level vocabularies write a byte without a visible Latin-1 character as one from U+0100 on.
+HIDDEN_BYTES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def piece_lengths(total: int, capacity: int = CAPACITY) -> list[int]:
@@ -51,15 +56,32 @@ def word_encoder(path: str):
     so a text is encoded word by word, each with the white space before it, and
     words met before come from a cache of bounded size. The encoder stays with
     the Python worker, so later tasks start with the words of earlier ones.
+    With a byte-level tokeniser, new words of Latin letters go straight to its
+    vocabulary, and one with a mark at its end is looked up without it.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    model = tokenizer.model
+
+    def as_bytes(word: str) -> str:
+        return word.encode().decode("latin-1").translate(HIDDEN_BYTES)
+
+    def cut(text: str) -> list[str]:
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    byte_level = tokenizer.normalizer is None and cut(" \u00e9a, b") == [as_bytes(" \u00e9a"), ",", as_bytes(" b")]
 
     class Known(dict):
         def __missing__(self, word: str) -> bytes:
-            ids = tokenizer.encode(word, add_special_tokens=False).ids
-            found = struct.pack(f"<{len(ids)}I", *ids)
+            if byte_level and word[-1] in MARKS and LETTERS.fullmatch(word, 0, len(word) - 1):
+                found = self[word[:-1]] + self[word[-1]]
+            else:
+                if byte_level and LETTERS.fullmatch(word):
+                    ids = [token.id for token in model.tokenize(as_bytes(word))]
+                else:
+                    ids = tokenizer.encode(word, add_special_tokens=False).ids
+                found = struct.pack(f"<{len(ids)}I", *ids)
             if len(word) <= CACHED_LENGTH:
                 if len(self) >= CACHED_WORDS:
                     self.clear()
@@ -67,7 +89,7 @@ def word_encoder(path: str):
             return found
 
     known = Known()
-    return lambda text: b"".join([known[word] for word in WORDS.findall(text)])
+    return lambda text: b"".join(map(known.__getitem__, WORDS.findall(text)))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:

@@ -36,6 +36,32 @@ def test_cached_words_encode_like_whole_texts():
         assert list(np.frombuffer(encode(text), "<u4")) == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_marks_and_letters_encode_like_whole_texts():
+    encode, tokenizer = word_encoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    for text in ["été.", " École, là!", "a,", ".", "?!", "\néa.", "can't.", "abc...", "\u00aax \u00adx", "don't, it's.", "\u0130\u024f x."]:
+        assert list(np.frombuffer(encode(text), "<u4")) == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_new_words_skip_the_whole_encoder(monkeypatch):
+    tokenizer, encoded = Tokenizer.from_file(default_tokenizer()), []
+
+    class Watched:
+        from_file = staticmethod(lambda path: Watched())
+
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode(self, text, **options):
+            encoded.append(text)
+            return tokenizer.encode(text, **options)
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Watched)
+    encode = word_encoder.__wrapped__(default_tokenizer())
+    text = "word word, word. Wörter, Wörter! wording"
+    assert list(np.frombuffer(encode(text), "<u4")) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(encoded) <= {",", ".", "!"}
+
+
 def test_pieces():
     assert piece_lengths(1, 1024) == [1] and piece_lengths(2048, 1024) == [1024, 1024]
     assert all(sum(piece_lengths(n, 1024)) == n and min(piece_lengths(n, 1024)) > 0 for n in range(1, 4000))
