@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,8 @@ from epiflow.plans.history import extended_calendar_columns, label_counts
 from epiflow.plans.logs import parse_archive_lines
 from epiflow.plans.messages import decode_messages
 from epiflow.plans.model_store import MARKER, default_store
-from epiflow.plans.models import ORDINAL_COLUMNS, latest_model, ordinal_features, score_events, search_tree
+from epiflow.plans.models import ORDINAL_COLUMNS, latest_model, score_events, search_tree
+from epiflow.operators.deep_trees import DecisionTree
 from epiflow.operators.features import apply_ordinals
 from epiflow.schema import PAYLOAD_SCHEMA
 from epiflow.session import path_exists, run_dir, use_utc, write_text_file
@@ -65,13 +65,13 @@ def score_event_files(spark: SparkSession, data_dir: str, path: str, output: str
 
 def saved_tree(spark: SparkSession, data_dir: str, store: str | None = None):
     """The grid search's best tree and its dictionaries, read back; searched and saved if there is none yet."""
-    root = store or default_store(spark, data_dir, "ordinal_tree")
+    root = store or default_store(spark, data_dir, "deep_tree")
     if not path_exists(spark, f"{root}/{MARKER}"):
         tree, codes, _ = search_tree(spark, data_dir)
-        tree.write().overwrite().save(f"{root}/tree")
+        tree.save(spark, f"{root}/tree.parquet")
         write_parquet(codes, f"{root}/dictionaries.parquet")
         write_text_file(spark, f"{root}/{MARKER}", "published")
-    return DecisionTreeClassificationModel.load(f"{root}/tree"), spark.read.parquet(f"{root}/dictionaries.parquet")
+    return DecisionTree.load(spark, f"{root}/tree.parquet", ORDINAL_COLUMNS), spark.read.parquet(f"{root}/dictionaries.parquet")
 
 
 def score_with_saved_tree(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -81,5 +81,5 @@ def score_with_saved_tree(spark: SparkSession, data_dir: str, store: str | None
     events = (decode_messages(spark, data_dir).where(F.col("decodable") & F.col("ts").isNotNull())
               .withColumn("event_id", F.struct("topic", "partition", "offset")))
     wide = extended_calendar_columns(events, keep=["event_type", "location", "severity"])
-    scored = tree.transform(ordinal_features(apply_ordinals(wide, ORDINAL_COLUMNS, codes)))
+    scored = tree.score(apply_ordinals(wide, ORDINAL_COLUMNS, codes))
     return scored.select("event_id.*", *ORDINAL_COLUMNS, F.col("prediction").cast("int").alias("prediction"))
